@@ -1,0 +1,19 @@
+"""Reference SQL for DuckDB, one file per query it can state exactly.
+
+Each ``<query>.sql`` file here reads the eight source tables as views under
+their own names and returns what the job of the same name returns. Tests run
+both and compare; the SQL is written independently of the Spark code.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file of this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))

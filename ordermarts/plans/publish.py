@@ -93,7 +93,7 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | N
         for f in fields)
     comment_ddl = f" COMMENT {_sql_string(table_comment)}" if table_comment else ""
     existing = None
-    if spark.catalog.tableExists(table, schema):
+    if spark.catalog.tableExists(f"{_quote(schema)}.{_quote(table)}"):
         existing = spark.table(full).schema
     same_shape = existing is not None and [
         (f.name, f.dataType) for f in existing.fields] == [(f.name, f.dataType) for f in fields]

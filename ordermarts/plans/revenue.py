@@ -192,11 +192,15 @@ def fact_shipping_analysis(stg: Staging, calendar: Calendar, priced: DataFrame |
 def revenue_by_product(order_lines_fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` product names with the highest net revenue.
 
-    Groups by name as stored (parts sharing a name form one group).
+    Groups by name as stored (parts sharing a name form one group). Net and
+    margin doubles hold exact decimals of scale 4, so they are summed as
+    decimals and the totals are exact.
     """
+    net = F.col("net_revenue").cast("decimal(18,4)")
+    margin = F.col("margin").cast("decimal(18,4)")
     g = order_lines_fact.groupBy("part_name").agg(
-        F.sum("net_revenue").alias("total_revenue"),
-        F.avg("margin").alias("avg_margin"),
+        F.sum(net).cast("double").alias("total_revenue"),
+        m.mean_of_decimal(margin).alias("avg_margin"),
         F.countDistinct("customer_key").alias("unique_customers"))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("part_name").asc_nulls_last()]
     top = g.orderBy(*order).limit(n)
@@ -207,7 +211,7 @@ def revenue_by_product(order_lines_fact: DataFrame, n: int = 10) -> DataFrame:
 def revenue_by_product_lines(stg: Staging) -> DataFrame:
     """The narrow input of the product report: name, customer, net and margin
     of every priced line, without the sales fact's other lookups."""
-    p = priced_lines(stg)
+    p = priced_lines(stg, lookups=False)
     return p.select("part_name", "customer_key", m.dbl("_net").alias("net_revenue"),
                     m.dbl("_margin").alias("margin"))
 

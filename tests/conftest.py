@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from ordermarts.session import build_session
+from tiny_sources import write_tiny_sources
 
 
 def data_root() -> str:
@@ -51,3 +52,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def tiny(scratch_dir) -> str:
+    """Folder of the tiny made-up sources."""
+    return write_tiny_sources(scratch_dir)

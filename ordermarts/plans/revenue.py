@@ -216,24 +216,32 @@ def revenue_by_product_lines(stg: Staging) -> DataFrame:
                     m.dbl("_margin").alias("margin"))
 
 
+def with_match_flags(stg: Staging, lines: DataFrame) -> DataFrame:
+    """Flag each line: ``_has_order`` and ``_has_offer`` (a catalogue offer of
+    its part and supplier exists). Both lookups are de-duplicated key sets,
+    so every line keeps exactly one row however many offers match."""
+    orders = stg.orders.select(F.col("order_key").alias("_order")).distinct().withColumn("_has_order", F.lit(True))
+    offers = (enrich.int_product_supplier_cost(stg)
+              .select(F.col("part_key").alias("_part"), F.col("supplier_key").alias("_supplier"))
+              .distinct().withColumn("_has_offer", F.lit(True)))
+    x = (lines.join(orders, lines["order_key"] == orders["_order"], "left")
+         .join(offers, (lines["part_key"] == offers["_part"]) & (lines["supplier_key"] == offers["_supplier"]), "left"))
+    return x.drop("_order", "_part", "_supplier").withColumns({
+        "_has_order": F.coalesce("_has_order", F.lit(False)),
+        "_has_offer": F.coalesce("_has_offer", F.lit(False))})
+
+
 def orphan_line_quarantine(stg: Staging, lines: DataFrame) -> DataFrame:
     """Lines the revenue facts drop, with the reason.
 
     ``lines`` are staged lines that keep ``loaded_at``. The reason is
     ``missing_order`` when the order does not exist (even if the offer is
     missing too), else ``missing_offer`` when no catalogue offer matches the
-    part and supplier (offer, part or supplier missing). Both lookups are
-    de-duplicated key sets, so a line appears once however many offers match.
+    part and supplier (offer, part or supplier missing).
     """
-    li = lines
-    orders = stg.orders.select(F.col("order_key").alias("_order")).distinct()
-    offers = (enrich.int_product_supplier_cost(stg)
-              .select(F.col("part_key").alias("_part"), F.col("supplier_key").alias("_supplier"))
-              .distinct().withColumn("_has_offer", F.lit(True)))
-    x = (li.join(orders.withColumn("_has_order", F.lit(True)), li["order_key"] == orders["_order"], "left")
-         .join(offers, (li["part_key"] == offers["_part"]) & (li["supplier_key"] == offers["_supplier"]), "left"))
-    reason = (F.when(F.col("_has_order").isNull(), "missing_order")
-              .when(F.col("_has_offer").isNull(), "missing_offer"))
+    x = with_match_flags(stg, lines)
+    reason = (F.when(~F.col("_has_order"), "missing_order")
+              .when(~F.col("_has_offer"), "missing_offer"))
     return (x.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("order_key", "line_number", "part_key", "supplier_key", "extended_price",
                     "loaded_at", "reason"))

@@ -17,7 +17,7 @@ from ordermarts.functions.calendar import Calendar, dim_date as build_dim_date
 from ordermarts.operators import quality
 from ordermarts.operators.surrogate_key import with_surrogate_key
 from ordermarts.plans import customer, enrich, fulfillment, revenue, rollups, sketches, supplier
-from ordermarts.plans import reconciliation, refresh
+from ordermarts.plans import churn, reconciliation, refresh
 from ordermarts.plans.declared_checks import SOURCE_CHECKS
 from ordermarts.plans.models import LAYERS
 from ordermarts.plans.publish import describe_published, publish_table
@@ -360,3 +360,15 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_top_parts_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_top_parts_by_revenue(load_staging(spark, base_dir))
+
+
+# --- learned customer models -----------------------------------------------------------
+
+def churn_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a customer ordering by 1997-08-02 does not order in the next year."""
+    return churn.churn_probability(load_staging(spark, base_dir))
+
+
+def predicted_clv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-year forward value per customer as of the latest order date."""
+    return churn.predicted_clv(load_staging(spark, base_dir))

@@ -58,14 +58,15 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: st
     tie_breakers = [F.col(c).asc_nulls_first() for c in _orderable(df) if c not in key_names]
     sort_cols = keys + tie_breakers
 
-    ranged = (df.repartitionByRange(n, *sort_cols)
-              .sortWithinPartitions(*sort_cols)
-              .withColumn(_RANGE, F.spark_partition_id())
+    # The range id is taken before the in-range sort, which never moves rows
+    # between partitions, so counting rows per range needs no sort.
+    in_ranges = df.repartitionByRange(n, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+    ranged = (in_ranges.sortWithinPartitions(*sort_cols)
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_RANGE).cast("long"), _POSITION_BITS)))
 
     # One row per range: bounded by num_ranges, so safe to broadcast.
-    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = in_ranges.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         _RANGE,
         (F.sum("_rows").over(Window.orderBy(_RANGE)) - F.col("_rows")).alias(_OFFSET))

@@ -34,13 +34,15 @@ def fact_customer_orders(stg: Staging, customer_geo: DataFrame, calendar: Calend
     line rollup, ratios, five class ladders, three flags and a surrogate key."""
     headers = stg.orders.select("order_key", "customer_key", "order_date", "order_status",
                                 "order_priority", "clerk", "ship_priority")
+    # Orders are numbered while still narrow header rows, before any lookup.
+    headers = with_surrogate_key(headers, ["order_key"], "customer_order_fact_key", keyed=keyed)
     o = r.orders_with_line_aggregates(headers, stg.lineitem)
     o = o.withColumns(r.order_rollup_measures())
     o = _with_customer_geo(o, customer_geo)
     o = join_calendar(o, calendar, "order", "order_date", _CAL_ORDER)
     o = join_calendar(o, calendar, "ship", "earliest_ship_date", _CAL_SHIP)
-    out = o.select(
-        "order_key", "customer_key", "order_date_key", "ship_date_key", "nation_key",
+    return o.select(
+        "customer_order_fact_key", "order_key", "customer_key", "order_date_key", "ship_date_key", "nation_key",
         "region_key", "customer_name", "customer_address", "customer_phone", "account_balance",
         "customer_segment", "customer_nation", "customer_region", "order_status",
         "order_priority", "clerk", "ship_priority",
@@ -57,7 +59,6 @@ def fact_customer_orders(stg: Staging, customer_geo: DataFrame, calendar: Calend
         m.flag(F.col("return_rate") > 0.1).alias("has_high_returns"),
         m.flag(F.col("fill_rate") < 0.8).alias("has_low_fill_rate"),
     )
-    return with_surrogate_key(out, ["order_key"], "customer_order_fact_key", keyed=keyed)
 
 
 VOLUME_TIER = [(1000, "High Volume"), (500, "Medium Volume"), (100, "Low Volume")]
@@ -67,14 +68,16 @@ PORTFOLIO_TIER = [(20, "Diverse Portfolio"), (10, "Varied Portfolio"), (5, "Mode
 def fact_customer_summary(stg: Staging, customer_geo: DataFrame, calendar: Calendar = Calendar(), keyed: bool = True) -> DataFrame:
     """One row per ordering customer: geography, first/last order calendars,
     lifetime totals, ratios, four tiers, five flags and a surrogate key."""
-    c = r.customer_aggregates(stg)
+    c = with_surrogate_key(r.customer_aggregates(stg), ["customer_key"], "customer_summary_fact_key",
+                           keyed=keyed)
     c = _with_customer_geo(c, customer_geo)
     c = join_calendar(c, calendar, "first_order", "first_order_date", ())
     c = join_calendar(c, calendar, "last_order", "last_order_date", ())
     customer_return_rate = m.ratio("total_returned_lines", "total_line_items")
     customer_fill_rate = m.ratio("total_filled_lines", "total_line_items")
-    out = c.select(
-        "customer_key", "nation_key", "region_key", "first_order_date_key", "last_order_date_key",
+    return c.select(
+        "customer_summary_fact_key", "customer_key", "nation_key", "region_key",
+        "first_order_date_key", "last_order_date_key",
         "customer_name", "customer_address", "customer_phone", "account_balance",
         "customer_segment", "customer_nation", "customer_region", "total_orders",
         "total_line_items",
@@ -105,7 +108,6 @@ def fact_customer_summary(stg: Staging, customer_geo: DataFrame, calendar: Calen
         m.flag(customer_fill_rate < 0.8).alias("has_low_fill_rate"),
         m.flag(F.col("years_active") > 2).alias("is_long_term_customer"),
     )
-    return with_surrogate_key(out, ["customer_key"], "customer_summary_fact_key", keyed=keyed)
 
 
 # ---------------------------------------------------------------------------

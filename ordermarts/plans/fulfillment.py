@@ -98,17 +98,23 @@ VOLUME_ORDER_DEFAULT = "Small Volume Order"
 VALUE_ORDER = [(100000, "High Value Order"), (50000, "Medium Value Order")]
 
 
-def order_summary_base(stg: Staging) -> DataFrame:
-    """Every order header with its line aggregates and first/last lead times."""
+def order_summary_base(stg: Staging, key: str | None = None, keyed: bool = True) -> DataFrame:
+    """Every order header with its line aggregates and first/last lead times.
+
+    With ``key`` the headers are numbered (as ``key``) while still narrow,
+    before the line aggregates and lookups join them.
+    """
     headers = stg.orders.select("order_key", "customer_key", "order_date", "order_status",
                                 "order_priority", "clerk", "ship_priority")
+    if key is not None:
+        headers = with_surrogate_key(headers, ["order_key"], key, keyed=keyed)
     return r.with_order_gaps(r.orders_with_line_aggregates(headers, stg.lineitem))
 
 
 def fact_order_summary(stg: Staging, customer_geo: DataFrame, calendar: Calendar = Calendar(), keyed: bool = True) -> DataFrame:
     """Per order: customer and calendar attributes, line rollup, nine lead
     times, nine classes, eleven flags and a surrogate key."""
-    o = order_summary_base(stg)
+    o = order_summary_base(stg, "order_summary_fact_key", keyed)
     g = customer_geo.select(
         F.col("customer_key").alias("_geo_customer"), "nation_key", "region_key",
         "customer_name", "customer_address", "customer_phone", "account_balance",
@@ -118,8 +124,8 @@ def fact_order_summary(stg: Staging, customer_geo: DataFrame, calendar: Calendar
     o = join_calendar(o, calendar, "order", "order_date", _CAL7)
     return_rate = m.ratio("returned_lines", "line_item_count")
     fill_rate = m.ratio("filled_lines", "line_item_count")
-    out = o.select(
-        "order_key", "customer_key", "order_date_key", "nation_key", "region_key",
+    return o.select(
+        "order_summary_fact_key", "order_key", "customer_key", "order_date_key", "nation_key", "region_key",
         "customer_name", "customer_address", "customer_phone", "account_balance",
         "customer_segment", "customer_nation", "customer_region", "order_status",
         "order_priority", "clerk", "ship_priority", *[f"order_{c}" for c in _CAL7],
@@ -146,7 +152,6 @@ def fact_order_summary(stg: Staging, customer_geo: DataFrame, calendar: Calendar
         m.flag(F.col("unique_suppliers") > 1).alias("is_multi_supplier_order"),
         m.flag(F.col("unique_products") > 1).alias("is_multi_product_order"),
     )
-    return with_surrogate_key(out, ["order_key"], "order_summary_fact_key", keyed=keyed)
 
 
 def fulfillment_by_volume(stg: Staging) -> DataFrame:

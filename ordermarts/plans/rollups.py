@@ -25,6 +25,25 @@ def priced(lines: DataFrame) -> DataFrame:
     })
 
 
+def grouped(df: DataFrame, key: str, aggregates: list, distinct: dict[str, object],
+            null_safe: bool = False) -> DataFrame:
+    """``aggregates`` and exact distinct counts per ``key``.
+
+    The distinct counts run as an aggregate of their own (Spark expands the
+    rows once per counted column and pre-aggregates per (key, value)); mixing
+    them with ordinary sums in one aggregate makes Spark fall back to a
+    sort-based aggregate. Both results are hash-partitioned on ``key``, so
+    joining them back costs no further shuffle of the input.
+    """
+    plain = df.groupBy(key).agg(*aggregates)
+    if not distinct:
+        return plain
+    counts = df.groupBy(F.col(key).alias("_dkey")).agg(
+        *[F.countDistinct(c).alias(name) for name, c in distinct.items()])
+    cond = plain[key].eqNullSafe(counts["_dkey"]) if null_safe else plain[key] == counts["_dkey"]
+    return plain.join(counts, cond, "left").drop("_dkey")
+
+
 def order_line_aggregates(lines: DataFrame) -> DataFrame:
     """One row per order key found in ``lines`` with every line aggregate.
 
@@ -33,7 +52,7 @@ def order_line_aggregates(lines: DataFrame) -> DataFrame:
     pre-aggregates per (order, value) before the final merge.
     """
     p = priced(lines)
-    return p.groupBy("order_key").agg(
+    return grouped(p, "order_key", [
         F.count("line_number").alias("line_item_count"),
         F.sum("quantity").alias("_qty"),
         F.sum("_gross").alias("_gross"),
@@ -48,13 +67,14 @@ def order_line_aggregates(lines: DataFrame) -> DataFrame:
         F.max("commit_date").alias("latest_commit_date"),
         F.min("receipt_date").alias("earliest_receipt_date"),
         F.max("receipt_date").alias("latest_receipt_date"),
-        F.countDistinct("part_key").alias("unique_products"),
-        F.countDistinct("supplier_key").alias("unique_suppliers"),
-        F.countDistinct("ship_mode").alias("shipping_methods_used"),
-        F.countDistinct("ship_instruct").alias("shipping_instructions_used"),
         m.count_if(F.col("return_flag") == "R").alias("returned_lines"),
         m.count_if(F.col("line_status") == "F").alias("filled_lines"),
-    )
+    ], {
+        "unique_products": "part_key",
+        "unique_suppliers": "supplier_key",
+        "shipping_methods_used": "ship_mode",
+        "shipping_instructions_used": "ship_instruct",
+    })
 
 
 _COUNTS = ("line_item_count", "unique_products", "unique_suppliers", "shipping_methods_used",
@@ -209,16 +229,16 @@ def customer_aggregates(stg: Staging) -> DataFrame:
     side is joined to headers first only to learn each line's customer.
     """
     headers = stg.orders.select("order_key", "customer_key", "order_date")
-    by_orders = headers.groupBy("customer_key").agg(
-        F.countDistinct("order_key").alias("total_orders"),
+    by_orders = grouped(headers, "customer_key", [
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        # Distinct years and month numbers are bounded by the calendar.
-        F.size(F.collect_set(F.year("order_date"))).cast("long").alias("years_active"),
-        F.size(F.collect_set(F.month("order_date"))).cast("long").alias("months_active"),
-    )
+    ], {
+        "total_orders": "order_key",
+        "years_active": F.year("order_date"),
+        "months_active": F.month("order_date"),
+    }, null_safe=True)
     lines = priced(stg.lineitem).join(headers.select("order_key", "customer_key"), "order_key", "inner")
-    by_lines = lines.groupBy(F.col("customer_key").alias("_line_customer")).agg(
+    by_lines = grouped(lines.withColumnRenamed("customer_key", "_line_customer"), "_line_customer", [
         F.count("line_number").alias("total_line_items"),
         F.sum("quantity").alias("_qty"),
         F.sum("_gross").alias("_gross"),
@@ -227,11 +247,12 @@ def customer_aggregates(stg: Staging) -> DataFrame:
         F.sum("_tax").alias("_tax"),
         m.mean_of_decimal("quantity").alias("avg_quantity_per_line"),
         m.mean_of_decimal("extended_price").alias("avg_revenue_per_line"),
-        F.countDistinct("part_key").alias("unique_products_ordered"),
-        F.countDistinct("supplier_key").alias("unique_suppliers_used"),
         m.count_if(F.col("return_flag") == "R").alias("total_returned_lines"),
         m.count_if(F.col("line_status") == "F").alias("total_filled_lines"),
-    )
+    ], {
+        "unique_products_ordered": "part_key",
+        "unique_suppliers_used": "supplier_key",
+    }, null_safe=True)
     joined = by_orders.join(by_lines, by_orders["customer_key"].eqNullSafe(by_lines["_line_customer"]),
                             "left").drop("_line_customer")
     zero = F.lit(0).cast("long")
@@ -279,8 +300,7 @@ def supplier_line_aggregates(stg: Staging) -> DataFrame:
     """Per l_suppkey: sales rollup over all its lines (orphans kept, with their orders if any)."""
     headers = stg.orders.select("order_key", "customer_key", "order_date")
     lines = priced(stg.lineitem).join(headers, "order_key", "left")
-    return lines.groupBy("supplier_key").agg(
-        F.countDistinct("order_key").alias("total_orders"),
+    return grouped(lines, "supplier_key", [
         F.count("line_number").alias("total_line_items"),
         F.sum("quantity").alias("_qty"),
         F.sum("_gross").alias("_gross"),
@@ -289,15 +309,17 @@ def supplier_line_aggregates(stg: Staging) -> DataFrame:
         F.sum("_tax").alias("_tax"),
         m.mean_of_decimal("quantity").alias("avg_quantity_per_line"),
         m.mean_of_decimal("extended_price").alias("avg_revenue_per_line"),
-        F.countDistinct("part_key").alias("unique_products_supplied"),
-        F.countDistinct("customer_key").alias("unique_customers_served"),
         m.count_if(F.col("return_flag") == "R").alias("total_returned_lines"),
         m.count_if(F.col("line_status") == "F").alias("total_filled_lines"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.size(F.collect_set(F.year("order_date"))).cast("long").alias("years_active"),
-        F.size(F.collect_set(F.month("order_date"))).cast("long").alias("months_active"),
-    )
+    ], {
+        "total_orders": "order_key",
+        "unique_products_supplied": "part_key",
+        "unique_customers_served": "customer_key",
+        "years_active": F.year("order_date"),
+        "months_active": F.month("order_date"),
+    })
 
 
 def supplier_inventory(stg: Staging) -> DataFrame:

@@ -136,7 +136,8 @@ PORTFOLIO = [(20, "Diverse Portfolio"), (10, "Varied Portfolio"), (5, "Moderate
 def fact_supplier_summary(stg: Staging, supplier_dim: DataFrame, calendar: Calendar = Calendar(), keyed: bool = True) -> DataFrame:
     """Per supplier with lines: sales rollup joined to inventory rollup, nine
     ratios, five tiers, six flags and a surrogate key."""
-    s = r.supplier_sales_inventory_base(stg)
+    s = with_surrogate_key(r.supplier_sales_inventory_base(stg), ["supplier_key"],
+                           "supplier_summary_fact_key", keyed=keyed)
     sd = supplier_dim.select(
         F.col("supplier_key").alias("_dim_supplier"), "nation_key", "region_key",
         "supplier_name", "supplier_address", "supplier_phone", "account_balance",
@@ -146,8 +147,9 @@ def fact_supplier_summary(stg: Staging, supplier_dim: DataFrame, calendar: Calen
     s = join_calendar(s, calendar, "last_order", "last_order_date", ())
     return_rate = m.ratio("total_returned_lines", "total_line_items")
     fill_rate = m.ratio("total_filled_lines", "total_line_items")
-    out = s.select(
-        "supplier_key", "nation_key", "region_key", "first_order_date_key", "last_order_date_key",
+    return s.select(
+        "supplier_summary_fact_key", "supplier_key", "nation_key", "region_key",
+        "first_order_date_key", "last_order_date_key",
         "supplier_name", "supplier_address", "supplier_phone", "account_balance",
         "supplier_nation", "supplier_region", "total_orders", "total_line_items",
         m.dbl("_qty").alias("total_quantity_supplied"),
@@ -182,7 +184,6 @@ def fact_supplier_summary(stg: Staging, supplier_dim: DataFrame, calendar: Calen
         m.flag(F.col("years_active") > 2).alias("is_long_term_supplier"),
         m.flag(F.col("unique_customers_served") > 10).alias("has_broad_customer_base"),
     )
-    return with_surrogate_key(out, ["supplier_key"], "supplier_summary_fact_key", keyed=keyed)
 
 
 def supplier_dashboard(stg: Staging, sales_inventory: DataFrame, n: int = 10,

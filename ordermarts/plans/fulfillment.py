@@ -41,7 +41,12 @@ def fact_order_fulfillment(stg: Staging, customer_geo: DataFrame, supplier_dim:
     pd_ = stg.part.select(F.col("part_key").alias("_dim_part"), "part_name", "manufacturer",
                           "brand", "part_type", "part_size", "container",
                           F.col("retail_price").alias("list_price"))
-    li = (stg.lineitem.join(orders, "order_key", "left")
+    # Lines are numbered while still narrow: every lookup below is a left
+    # join on a unique key (orders, customers, suppliers, parts), so it keeps
+    # one row per line and the numbers stay 1..N.
+    lines = with_surrogate_key(stg.lineitem, ["order_key", "line_number", "part_key", "supplier_key",
+                                              "extended_price"], "order_fulfillment_fact_key", keyed=keyed)
+    li = (lines.join(orders, "order_key", "left")
           .join(sd, F.col("supplier_key") == sd["_dim_supplier"], "left")
           .join(pd_, F.col("part_key") == pd_["_dim_part"], "left"))
     for role in _ROLES:
@@ -57,9 +62,9 @@ def fact_order_fulfillment(stg: Staging, customer_geo: DataFrame, supplier_dim:
     flags = m.speed_flags("order_to_ship_days", "commit_to_ship_days", "ship_to_receipt_days")
     cn, sn = F.col("customer_nation"), F.col("supplier_nation")
     cr, sr = F.col("customer_region"), F.col("supplier_region")
-    out = li.select(
-        "order_key", "line_number", "part_key", "supplier_key", "customer_key",
-        *[f"{role}_date_key" for role in _ROLES], "customer_nation_key", "supplier_nation_key",
+    return li.select(
+        "order_fulfillment_fact_key", "order_key", "line_number", "part_key", "supplier_key",
+        "customer_key", *[f"{role}_date_key" for role in _ROLES], "customer_nation_key", "supplier_nation_key",
         "customer_name", "customer_address", "customer_phone", "account_balance",
         "customer_segment", "customer_nation", "customer_region", "supplier_name",
         "supplier_address", "supplier_phone", "supplier_account_balance", "supplier_nation",
@@ -87,10 +92,7 @@ def fact_order_fulfillment(stg: Staging, customer_geo: DataFrame, supplier_dim:
         m.order_size_category().alias("order_size_category"),
         m.priority_category().alias("priority_category"),
         m.shipping_method_category().alias("shipping_method_category"),
-        "extended_price",
     )
-    return with_surrogate_key(out, ["order_key", "line_number", "part_key", "supplier_key",
-                                    "extended_price"], "order_fulfillment_fact_key", keyed=keyed).drop("extended_price")
 
 
 VOLUME_ORDER = [(300, "Large Volume Order"), (100, "Medium Volume Order")]

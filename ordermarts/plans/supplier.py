@@ -97,7 +97,10 @@ _CAL7 = ("year", "quarter", "month", "month_name", "quarter_name", "day_type", "
 def fact_supplier_performance(stg: Staging, supplier_dim: DataFrame, calendar: Calendar = Calendar(), keyed: bool = True) -> DataFrame:
     """Per supplied line: supplier, part, order and calendar attributes,
     margin, markup, stock use, four classes and a surrogate key."""
-    li = supplier_lines(stg)
+    # Numbered after the offer join (offers may repeat) and before the
+    # supplier and part lookups, which are left joins on unique keys.
+    li = with_surrogate_key(supplier_lines(stg), ["supplier_key", "order_key", "line_number"],
+                            "supplier_performance_fact_key", keyed=keyed)
     sd = supplier_dim.select(
         F.col("supplier_key").alias("_dim_supplier"), "nation_key", "region_key",
         "supplier_name", "supplier_address", "supplier_phone", "account_balance",
@@ -110,8 +113,9 @@ def fact_supplier_performance(stg: Staging, supplier_dim: DataFrame, calendar: C
     li = join_calendar(li, calendar, "order", "order_date", _CAL7)
     li = join_calendar(li, calendar, "ship", "ship_date", _CAL7)
     measures = line_margin_measures()
-    out = li.select(
-        "supplier_key", "order_key", "line_number", "part_key", "order_date_key", "ship_date_key",
+    return li.select(
+        "supplier_performance_fact_key", "supplier_key", "order_key", "line_number", "part_key",
+        "order_date_key", "ship_date_key",
         "nation_key", "region_key", "supplier_name", "supplier_address", "supplier_phone",
         "account_balance", "supplier_nation", "supplier_region", "part_name", "manufacturer",
         "brand", "part_type", "part_size", "container", "list_price", "order_status",
@@ -125,8 +129,6 @@ def fact_supplier_performance(stg: Staging, supplier_dim: DataFrame, calendar: C
             "is_filled", "margin_category", "order_size_category", "markup_category",
             "availability_category"]),
     )
-    return with_surrogate_key(out, ["supplier_key", "order_key", "line_number"],
-                              "supplier_performance_fact_key", keyed=keyed)
 
 
 SUPPLIER_VOLUME = [(5000, "High Volume"), (2000, "Medium Volume"), (500, "Low Volume")]

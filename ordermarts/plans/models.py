@@ -58,11 +58,12 @@ class Inputs:
         self._cache[name] = df
 
     def staging(self) -> Staging:
-        t = self.table
-        return Staging(customers=t("stg_customers"), orders=t("stg_orders"),
-                       lineitem=t("stg_lineitem"), part=t("stg_part"),
-                       partsupp=t("stg_partsupp"), supplier=t("stg_supplier"),
-                       nation=t("stg_nation"), region=t("stg_region"))
+        def later(name: str):
+            return lambda: self.table(name)
+        return Staging(customers=later("stg_customers"), orders=later("stg_orders"),
+                       lineitem=later("stg_lineitem"), part=later("stg_part"),
+                       partsupp=later("stg_partsupp"), supplier=later("stg_supplier"),
+                       nation=later("stg_nation"), region=later("stg_region"))
 
 
 def _staged(model: str) -> Callable[[Inputs], DataFrame]:

@@ -6,12 +6,10 @@ repeat and orphan in the landing zone is still visible to the checks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermarts.sources.reader import load_sources
+from ordermarts.sources.reader import read_source
 
 # Source column -> conformed name, in staged column order, per staging table.
 STAGING_RENAMES: dict[str, tuple[str, list[tuple[str, str]]]] = {
@@ -74,26 +72,44 @@ def stage(source: DataFrame, model: str) -> DataFrame:
     return source.select([F.col(src).alias(dst) for src, dst in renames])
 
 
-@dataclass(frozen=True)
-class Staging:
-    """The eight staged tables, plus the raw line source for load-time jobs."""
+_FIELDS = {
+    "customers": "stg_customers", "orders": "stg_orders", "lineitem": "stg_lineitem",
+    "part": "stg_part", "partsupp": "stg_partsupp", "supplier": "stg_supplier",
+    "nation": "stg_nation", "region": "stg_region",
+}
 
-    customers: DataFrame
-    orders: DataFrame
-    lineitem: DataFrame
-    part: DataFrame
-    partsupp: DataFrame
-    supplier: DataFrame
-    nation: DataFrame
-    region: DataFrame
+
+class Staging:
+    """The eight staged tables.
+
+    Each table is given as a DataFrame or as a function that makes one; a
+    function runs on first use only, so a job plans just the sources it reads.
+    """
+
+    def __init__(self, **tables):
+        unknown = set(tables) - set(_FIELDS)
+        if unknown or set(tables) != set(_FIELDS):
+            raise TypeError(f"Staging needs exactly {sorted(_FIELDS)}; got {sorted(tables)}")
+        self._tables = dict(tables)
+
+    def _get(self, field: str) -> DataFrame:
+        value = self._tables[field]
+        if callable(value):
+            value = value()
+            self._tables[field] = value
+        return value
+
+    customers = property(lambda self: self._get("customers"))
+    orders = property(lambda self: self._get("orders"))
+    lineitem = property(lambda self: self._get("lineitem"))
+    part = property(lambda self: self._get("part"))
+    partsupp = property(lambda self: self._get("partsupp"))
+    supplier = property(lambda self: self._get("supplier"))
+    nation = property(lambda self: self._get("nation"))
+    region = property(lambda self: self._get("region"))
 
     def by_model(self) -> dict[str, DataFrame]:
-        return {
-            "stg_customers": self.customers, "stg_orders": self.orders,
-            "stg_lineitem": self.lineitem, "stg_part": self.part,
-            "stg_partsupp": self.partsupp, "stg_supplier": self.supplier,
-            "stg_nation": self.nation, "stg_region": self.region,
-        }
+        return {model: self._get(field) for field, model in _FIELDS.items()}
 
 
 def staging_from_sources(sources: dict[str, DataFrame]) -> Staging:
@@ -113,5 +129,8 @@ def lines_with_load_time(order_lines: DataFrame) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, base_dir: str) -> Staging:
-    """Lazy staged views over the sources under ``base_dir``."""
-    return staging_from_sources(load_sources(spark, base_dir))
+    """Staged views over the sources under ``base_dir``, each read on first use."""
+    def loader(model: str):
+        source = STAGING_RENAMES[model][0]
+        return lambda: stage(read_source(spark, base_dir, source), model)
+    return Staging(**{field: loader(model) for field, model in _FIELDS.items()})

@@ -37,8 +37,11 @@ def _fs(spark: SparkSession, path: str):
 
 @dataclass(frozen=True)
 class RunState:
+    """A committed run: its number, the high-water mark of ``loaded_at`` in
+    microseconds since the epoch (time-zone free), and its folders."""
+
     run: int
-    high_water: str | None
+    high_water: int | None
     data: tuple[str, ...]
     pending: str | None
 
@@ -106,9 +109,10 @@ class IncrementalLinePricing:
                        region=stage(empty["regions"], "stg_region"))
 
     # --- one run -----------------------------------------------------------------
-    def run(self, stg: Staging, order_lines: DataFrame, upto: str | None = None,
+    def run(self, stg: Staging, order_lines: DataFrame, upto: int | None = None,
             before_commit: Callable[[int], None] | None = None) -> RunState:
-        """Price the lines loaded after the high-water mark (and up to ``upto``).
+        """Price the lines loaded after the high-water mark (and up to ``upto``,
+        microseconds since the epoch).
 
         ``stg`` holds the other sources as they are now; ``order_lines`` is the
         raw line source with ``loaded_at``.
@@ -117,17 +121,19 @@ class IncrementalLinePricing:
         last = history[-1] if history else RunState(0, None, (), None)
         run_id = last.run + 1
         lines = lines_with_load_time(order_lines)
+        loaded = F.unix_micros(F.col("loaded_at"))
         new = lines
         if last.high_water is not None:
-            new = new.filter(F.col("loaded_at") > F.to_timestamp(F.lit(last.high_water)))
+            new = new.filter(loaded > F.lit(last.high_water))
         if upto is not None:
-            new = new.filter(F.col("loaded_at") <= F.to_timestamp(F.lit(upto)))
+            new = new.filter(loaded <= F.lit(upto))
         candidates = new
         if last.pending is not None:
             candidates = candidates.unionByName(self.spark.read.parquet(last.pending))
         flagged = revenue.with_match_flags(stg, candidates).persist()
         try:
-            high_water = upto or new.agg(F.max("loaded_at").cast("string")).first()[0] or last.high_water
+            newest = new.agg(F.max(F.unix_micros(F.col("loaded_at")))).first()[0]
+            high_water = upto if upto is not None else (newest if newest is not None else last.high_water)
             ready = F.col("_has_order") & F.col("_has_offer")
             token = f"run={run_id:08d}-{uuid.uuid4().hex[:12]}"
             data_dir = f"{self.path}/data/{token}"

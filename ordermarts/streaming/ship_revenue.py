@@ -29,11 +29,18 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def is_late(ship_date: str = "l_shipdate", loaded_at: str = "loaded_at",
             late_after_days: int = LATE_AFTER_DAYS):
-    """Landed after the end of the ship date plus the allowed days (UTC)."""
-    deadline = F.to_timestamp(F.date_add(F.col(ship_date), late_after_days + 1))
-    return F.col(loaded_at) > deadline
+    """Landed after the end of the ship date plus the allowed days, in UTC.
+
+    Compared as microseconds since the epoch, so the session time zone does
+    not move the deadline.
+    """
+    deadline = (F.unix_date(F.col(ship_date)).cast("long") + F.lit(late_after_days + 1)) * F.lit(MICROS_PER_DAY)
+    return F.unix_micros(F.col(loaded_at)) > deadline
 
 
 def daily_ship_revenue(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

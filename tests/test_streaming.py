@@ -113,7 +113,7 @@ def test_incremental_equals_full_rebuild(spark, scratch_dir, tiny):
     late = lines.withColumn("loaded_at", F.when(F.col("l_linenumber") == 2, F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
                             .otherwise(F.col("loaded_at")))
     table = IncrementalLinePricing(spark, os.path.join(scratch_dir, f"inc-{uuid.uuid4().hex[:8]}"))
-    first_cut = str(ROWS["order_lines"][0][-1].replace(tzinfo=None))
+    first_cut = int(ROWS["order_lines"][0][-1].timestamp() * 1_000_000)
 
     class Stop(RuntimeError):
         pass

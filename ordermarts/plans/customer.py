@@ -166,26 +166,22 @@ def top_customers_by_clv(clv: DataFrame, n: int = 10, tier: str = "Platinum") ->
 # Lifecycle and RFM
 # ---------------------------------------------------------------------------
 
-def latest_order_date(stg: Staging) -> DataFrame:
-    """One-row frame with the latest order date, ``_as_of``."""
-    return stg.orders.agg(F.max("order_date").alias("_as_of"))
-
-
-def _as_of_frame(stg: Staging, as_of: str | None) -> DataFrame:
+def as_of_date(stg: Staging, as_of: str | None = None):
+    """``as_of`` as a date literal; by default the latest order date (one
+    scalar, computed by a global aggregate)."""
     if as_of is None:
-        return latest_order_date(stg)
-    return stg.orders.sparkSession.range(1).select(F.to_date(F.lit(as_of)).alias("_as_of"))
+        return F.lit(stg.orders.agg(F.max("order_date")).first()[0])
+    return F.to_date(F.lit(as_of))
 
 
 def customer_lifecycle(stg: Staging, as_of: str | None = None) -> DataFrame:
     """Lifespan, order gaps, yearly rates, four classes and activity flags
     relative to ``as_of`` (default: the latest order date)."""
     c = r.customer_aggregates(stg)
-    c = c.crossJoin(F.broadcast(_as_of_frame(stg, as_of)))  # one row
     lifespan = m.days_between("first_order_date", "last_order_date")
     c = c.withColumns({
         "customer_lifespan_days": lifespan,
-        "days_since_last_order": m.days_between("last_order_date", "_as_of"),
+        "days_since_last_order": m.days_between("last_order_date", as_of_date(stg, as_of)),
         "_years": lifespan.cast("double") / F.lit(365.25),
     })
     return c.select(
@@ -240,9 +236,9 @@ def customer_rfm(stg: Staging, as_of: str | None = None) -> DataFrame:
         F.max("order_date").alias("_last"),
         F.countDistinct("order_key").alias("frequency"),
         F.coalesce(F.sum("_order_net"), F.lit(0)).cast("double").alias("monetary_value"))
-    c = c.crossJoin(F.broadcast(_as_of_frame(stg, as_of)))
-    c = c.withColumn("recency_days", m.days_between("_last", "_as_of")).drop("_last", "_as_of")
-    total = c.agg(F.count(F.lit(1)).alias("_n"))
+    c = c.withColumn("recency_days", m.days_between("_last", as_of_date(stg, as_of))).drop("_last")
+    # N, the number of scored customers: one scalar from a global count.
+    n = c.count()
 
     def score(df: DataFrame, order_by: list, name: str) -> DataFrame:
         ranked = with_surrogate_key(df, order_by, f"_{name}_rank", first=False)
@@ -251,7 +247,7 @@ def customer_rfm(stg: Staging, as_of: str | None = None) -> DataFrame:
     c = score(c, [F.col("recency_days").desc_nulls_last(), F.col("customer_key")], "r")
     c = score(c, [F.col("frequency"), F.col("customer_key")], "f")
     c = score(c, [F.col("monetary_value"), F.col("customer_key")], "m")
-    c = c.crossJoin(F.broadcast(total))
+    c = c.withColumn("_n", F.lit(n))
     c = c.withColumns({
         "recency_score": ntile_from_rank("_r_rank", "_n", 5),
         "frequency_score": ntile_from_rank("_f_rank", "_n", 5),

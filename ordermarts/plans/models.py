@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermarts.functions.calendar import Calendar, dim_date
 from ordermarts.plans import customer, enrich, fulfillment, revenue, supplier
 from ordermarts.plans.publish import schema_name
+from ordermarts.session import configured_checkpoint_dir
 from ordermarts.sources.reader import load_sources
 from ordermarts.sources.staging import STAGING_RENAMES, Staging, stage
 
@@ -53,6 +54,21 @@ class Inputs:
                 self._cache[name] = model.build(self)
         return self._cache[name]
 
+    def priced(self) -> DataFrame:
+        """Priced lines with their lookups, shared by three revenue facts.
+
+        When reading published tables and the session names a checkpoint
+        folder, the joined lines are checkpointed there once, so the three
+        facts read them instead of repeating the joins.
+        """
+        if "_priced" not in self._cache:
+            df = revenue.priced_lines(self.staging(), customer_geo=self.table("int_customer_geo"),
+                                      supplier_dim=self.table("dim_supplier"))
+            if self.published and configured_checkpoint_dir(self.spark):
+                df = df.checkpoint(eager=True)
+            self._cache["_priced"] = df
+        return self._cache["_priced"]
+
     def use(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` (such as its freshly published copy) from now on."""
         self._cache[name] = df
@@ -72,8 +88,7 @@ def _staged(model: str) -> Callable[[Inputs], DataFrame]:
 
 
 def _priced(i: Inputs) -> DataFrame:
-    return revenue.priced_lines(i.staging(), customer_geo=i.table("int_customer_geo"),
-                                supplier_dim=i.table("dim_supplier"))
+    return i.priced()
 
 
 def _clv_from_order_fact(i: Inputs) -> DataFrame:

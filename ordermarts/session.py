@@ -29,23 +29,16 @@ def build_session(app_name: str = "ordermarts", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, or None.
 
-    Jobs that cut lineage or keep streaming progress write there. It must be
-    set by whoever runs the job (a shared file system on a cluster).
+    Jobs that cut lineage write there; it is read from the session and never
+    invented, since a machine-local folder would not survive a lost executor.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(value)
-    return value
-
-
-def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder of managed tables in the session catalog."""
-    return spark.conf.get("spark.sql.warehouse.dir")
+    if value:
+        spark.sparkContext.setCheckpointDir(value)
+    return value or None

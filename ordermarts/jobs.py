@@ -85,8 +85,9 @@ def line_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free numbering 1..N of every order line in natural-key order."""
     li = load_staging(spark, base_dir).lineitem.select(
         "order_key", "line_number", "part_key", "supplier_key", "extended_price")
+    # Re-sent loads repeat whole lines, so copies are spread before numbering.
     return with_surrogate_key(li, ["order_key", "line_number", "part_key", "supplier_key",
-                                   "extended_price"], "line_key")
+                                   "extended_price"], "line_key", copies=True)
 
 
 # --- revenue mart --------------------------------------------------------------

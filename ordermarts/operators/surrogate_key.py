@@ -10,6 +10,12 @@ turns local numbers into global ones through a running total.
 Both uses of the ranged data come from one shuffle (Spark reuses the
 exchange), and every column joins the sort as a final tie-breaker, so a
 recomputed partition after an executor loss gets exactly the same numbers.
+
+Rows identical in every column cannot be split by range bounds. With
+``spread_copies`` such copies are first collapsed into one row with a count
+(a map-side combined aggregate), re-expanded in chunks spread over all tasks,
+and given a copy index that breaks the tie, so even a group of copies holding
+a large share of the rows is numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RANGE = "_key_range"
+_COPY = "_key_copy"
+COPY_CHUNK = 100_000
 _LOCAL = "_key_local"
 _OFFSET = "_key_offset"
 
@@ -34,9 +42,23 @@ def _orderable(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, unorderable)]
 
 
+def spread_copies(df: DataFrame, tasks: int, chunk: int = COPY_CHUNK) -> DataFrame:
+    """The rows of ``df`` with a ``_key_copy`` index 0..c-1 over each group of
+    c identical rows; the re-expansion is split into chunks of at most
+    ``chunk`` rows, spread round-robin over ``tasks`` tasks."""
+    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    step = F.lit(chunk).cast("long")
+    starts = collapsed.withColumn(
+        "_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, step)))
+    ends = F.least(F.col("_start") + step, F.col("_copies")) - 1
+    return (starts.repartition(tasks)
+            .withColumn(_COPY, F.explode(F.sequence(F.col("_start"), ends)))
+            .drop("_copies", "_start"))
+
+
 def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: str,
                        num_ranges: int | None = None, first: bool = True,
-                       keyed: bool = True) -> DataFrame:
+                       keyed: bool = True, copies: bool = False) -> DataFrame:
     """Add ``name`` (bigint) numbering the rows 1..N by ``order_by`` ascending.
 
     Names sort ascending with NULLs first; a Column may carry its own order,
@@ -45,22 +67,25 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: st
     of the numbering sort; by default the session's shuffle partitions.
     With ``first`` the key becomes the leading column. With ``keyed=False``
     the key is a typed NULL and no numbering sort runs, for callers that
-    only count or sum the rows.
+    only count or sum the rows. With ``copies`` groups of identical rows are
+    spread over tasks first (see ``spread_copies``), at the price of one more
+    shuffle.
     """
     if not keyed:
         numbered = df.withColumn(name, F.lit(None).cast("long"))
         return numbered.select(name, *df.columns) if first else numbered
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = spread_copies(df, n) if copies else df
     # Names sort ascending with NULLs first; Columns may carry their own order.
     keys = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in order_by]
     key_names = {k for k in order_by if isinstance(k, str)}
-    tie_breakers = [F.col(c).asc_nulls_first() for c in _orderable(df) if c not in key_names]
+    tie_breakers = [F.col(c).asc_nulls_first() for c in _orderable(source) if c not in key_names]
     sort_cols = keys + tie_breakers
 
     # The range id is taken before the in-range sort, which never moves rows
     # between partitions, so counting rows per range needs no sort.
-    in_ranges = df.repartitionByRange(n, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+    in_ranges = source.repartitionByRange(n, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
     ranged = (in_ranges.sortWithinPartitions(*sort_cols)
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_RANGE).cast("long"), _POSITION_BITS)))
@@ -73,7 +98,7 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: st
 
     numbered = (ranged.join(F.broadcast(offsets), _RANGE, "inner")
                 .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("long"))
-                .drop(_RANGE, _LOCAL, _OFFSET))
+                .drop(_RANGE, _LOCAL, _OFFSET, _COPY))
     if first:
         return numbered.select(name, *[c for c in df.columns])
     return numbered

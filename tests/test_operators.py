@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermarts import jobs
 from ordermarts.operators import quality
-from ordermarts.operators.surrogate_key import with_surrogate_key
+from ordermarts.operators.surrogate_key import spread_copies, with_surrogate_key
 from ordermarts.plans.customer import ntile_from_rank
 
 
@@ -50,6 +50,22 @@ def test_surrogate_key_independent_of_input_split(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_hot_group_of_copies_is_spread_and_numbered(spark):
+    # Made-up rows: 40% are one identical row, the rest are distinct.
+    rows = [(7, "same")] * 4000 + [(i, f"r{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "a long, b string").repartition(3)
+    keyed = with_surrogate_key(df, ["a"], "k", num_ranges=8, copies=True)
+    got = keyed.collect()
+    assert sorted(r.k for r in got) == list(range(1, len(rows) + 1))
+    ordered = [r.a for r in sorted(got, key=lambda r: r.k)]
+    assert ordered == sorted(ordered)
+    assert sorted((r.a, r.b) for r in got) == sorted(rows)
+    ranged = spread_copies(df, 8, chunk=500).filter("a = 7 AND b = 'same'")
+    tasks = ranged.withColumn("p", F.spark_partition_id()).select("p").distinct().count()
+    assert tasks > 1
+    assert sorted(r._key_copy for r in ranged.collect()) == list(range(4000))
+
+
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 12, 101])
 def test_ntile_from_rank_matches_sql_ntile(spark, n):
     df = spark.range(1, n + 1).withColumn("_n", F.lit(n))

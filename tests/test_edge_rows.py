@@ -139,3 +139,13 @@ def test_reconciliation_differences(spark, tiny):
     assert r["fact_order_fulfillment"]["difference"] == pytest.approx(0.0)  # C adds 0.00
     assert r["fact_line_pricing_analysis"]["difference"] == pytest.approx(-19190.0)  # B has no offer
     assert r["fact_customer_orders"]["row_count"] == 2
+
+
+def test_calendar_matches_reference_sql(spark, tiny):
+    import os
+
+    from compare import diff, duck_rows, duckdb_connection, spark_rows
+    with open(os.path.join(os.path.dirname(__file__), "dim_date.sql")) as f:
+        sql = f.read()
+    problem = diff(spark_rows(jobs.dim_date(spark, tiny)), duck_rows(duckdb_connection(tiny), sql))
+    assert problem is None, problem

@@ -45,7 +45,8 @@ def fact_order_fulfillment(stg: Staging, customer_geo: DataFrame, supplier_dim:
     # join on a unique key (orders, customers, suppliers, parts), so it keeps
     # one row per line and the numbers stay 1..N.
     lines = with_surrogate_key(stg.lineitem, ["order_key", "line_number", "part_key", "supplier_key",
-                                              "extended_price"], "order_fulfillment_fact_key", keyed=keyed)
+                                              "extended_price"], "order_fulfillment_fact_key", keyed=keyed,
+                               copies=True)
     li = (lines.join(orders, "order_key", "left")
           .join(sd, F.col("supplier_key") == sd["_dim_supplier"], "left")
           .join(pd_, F.col("part_key") == pd_["_dim_part"], "left"))

@@ -123,7 +123,7 @@ def fact_order_lines(stg: Staging, calendar: Calendar, priced: DataFrame | None
         m.order_size_category().alias("order_size_category"),
         "_gross",
     )
-    return with_surrogate_key(out, LINE_FACT_ORDER, "order_fact_key", keyed=keyed).drop("_gross")
+    return with_surrogate_key(out, LINE_FACT_ORDER, "order_fact_key", keyed=keyed, copies=True).drop("_gross")
 
 
 def fact_pricing_analysis(stg: Staging, priced: DataFrame | None = None, keyed: bool = True) -> DataFrame:
@@ -156,7 +156,7 @@ def fact_pricing_analysis(stg: Staging, priced: DataFrame | None = None, keyed:
                  "Standard Pricing").alias("pricing_strategy"),
         "supplier_key", "_gross",
     )
-    return with_surrogate_key(out, LINE_FACT_ORDER, "pricing_fact_key", keyed=keyed).drop("supplier_key", "_gross")
+    return with_surrogate_key(out, LINE_FACT_ORDER, "pricing_fact_key", keyed=keyed, copies=True).drop("supplier_key", "_gross")
 
 
 def fact_shipping_analysis(stg: Staging, calendar: Calendar, priced: DataFrame | None = None, keyed: bool = True) -> DataFrame:
@@ -186,7 +186,7 @@ def fact_shipping_analysis(stg: Staging, calendar: Calendar, priced: DataFrame |
         m.ladder([(F.col("_margin") > 0, "Profitable")], "Loss Making").alias("profitability_flag"),
         "part_key", "_gross",
     )
-    return with_surrogate_key(out, LINE_FACT_ORDER, "shipping_fact_key", keyed=keyed).drop("part_key", "_gross")
+    return with_surrogate_key(out, LINE_FACT_ORDER, "shipping_fact_key", keyed=keyed, copies=True).drop("part_key", "_gross")
 
 
 def revenue_by_product(order_lines_fact: DataFrame, n: int = 10) -> DataFrame:

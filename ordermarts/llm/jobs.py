@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermarts.llm import byte_bpe, decontaminate, host_rules, line_dedup, shards, token_files
+from ordermarts.llm import byte_bpe, decontaminate, host_rules, line_dedup, shards, token_files, toxicity
+from ordermarts.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from ordermarts.llm.storage import new_folder
 
 
@@ -56,3 +57,13 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), path)
     return token_files.token_file_digests(token_files.read_token_files(spark, path))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same words, and which document of each stays."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from part of the labels."""
+    return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -173,3 +173,17 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     return map_rows(docs.select("doc_id", utf8()), start,
                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them."""
+    def start():
+        both = codec(ranks_path)
+
+        def rows(doc_id, text):
+            ids = both.encode(text.decode("utf-8", "replace"))
+            yield doc_id, ids, "".join(both.decode(ids))
+
+        return rows
+
+    return map_rows(docs.select("doc_id", utf8()), start, "doc_id long, ids array<int>, text string")

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermarts.llm import byte_bpe, decontaminate, host_rules, line_dedup, shards, token_files, toxicity
+from ordermarts.llm import repeated_passages as passages
 from ordermarts.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from ordermarts.llm.storage import new_folder
 
@@ -67,3 +68,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from part of the labels."""
     return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats at least 100 bytes of earlier text."""
+    return passages.passage_digests(passages.without_repeated_passages(table(spark, folder, "documents")))

@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that many of them share."""
-    return _as_before(without_shared_lines(docs), docs)
+    return _as_before(without_shared_lines(docs, counts=False), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

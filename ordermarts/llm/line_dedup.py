@@ -73,10 +73,10 @@ class LineRuns:
         runs = [run for level in self.levels for run in level]
         return (runs[0] if len(runs) == 1 else self._merged(runs)).where(F.col("n_docs") >= MIN_DOCS).drop("n_docs")
 
-    def cleaned(self, docs: DataFrame) -> DataFrame:
+    def cleaned(self, docs: DataFrame, counts: bool = True) -> DataFrame:
         """``docs`` without shared lines, except in the latest document that has them.
 
-        Adds ``n_lines`` (before) and ``n_dropped``. A null or empty text is one
+        With ``counts``, adds ``n_lines`` (before) and ``n_dropped``. A null or empty text is one
         empty line, and so is a text that lost all its lines.
         """
         shared = self.shared_lines()
@@ -85,11 +85,10 @@ class LineRuns:
                 .groupBy(F.col("doc_id").alias("kept_doc")).agg(F.array_sort(F.collect_set("place")).alias("kept_places")))
         split = docs.withColumn("text", _lines())
         joined = split.join(kept, split.doc_id.eqNullSafe(kept.kept_doc), "left")
-        places = F.coalesce("kept_places", F.array().cast("array<int>"))
-        line_at = F.transform(places, lambda place: F.get(F.col("text"), place))
-        return joined.select(*(split[c] for c in docs.columns if c != "text"), F.array_join(line_at, "\n").alias("text"),
-                             F.size("text").cast("long").alias("n_lines"),
-                             (F.size("text") - F.size(places)).cast("long").alias("n_dropped"))
+        places = F.coalesce(kept.kept_places, F.array().cast("array<int>"))
+        text = F.array_join(F.transform(places, lambda place: F.get(split.text, place)), "\n").alias("text")
+        added = [F.size(split.text).cast("long").alias("n_lines"), (F.size(split.text) - F.size(places)).cast("long").alias("n_dropped")]
+        return joined.select(*(text if c == "text" else split[c] for c in docs.columns), *(added if counts else []))
 
 
 def _batches(docs: DataFrame) -> list[DataFrame]:
@@ -101,7 +100,7 @@ def _batches(docs: DataFrame) -> list[DataFrame]:
     return [docs.where(F.col("doc_id").between(low + k * step, low + (k + 1) * step - 1)) for k in range(BATCHES)]
 
 
-def without_shared_lines(docs: DataFrame) -> DataFrame:
+def without_shared_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """All of ``docs`` brought in batch by batch, then cleaned; see ``LineRuns.cleaned``.
 
     Each ``doc_id`` is taken as one document: rows that repeat it count once.
@@ -110,7 +109,7 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
     runs = LineRuns(docs.sparkSession)
     for batch in _batches(docs):
         runs.add(batch)
-    return runs.cleaned(docs)
+    return runs.cleaned(docs, counts)
 
 
 def line_digests(cleaned: DataFrame) -> DataFrame:

@@ -230,35 +230,40 @@ def learned(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     return trained(*texts)
 
 
+def _scores(machine: ToxicWords, texts: pa.Array) -> np.ndarray:
+    out, part, size = [np.zeros(0)], [], 0
+    for text in texts:
+        part.append((text.as_py() or "").encode())
+        size += len(part[-1])
+        if size > _CHUNK:
+            out.append(machine.scores(part))
+            part, size = [], 0
+    return np.concatenate([*out, machine.scores(part)] if part else out)
+
+
 def scored(docs: DataFrame, machine: ToxicWords) -> DataFrame:
-    """``docs`` with a ``toxicity`` from 0 to 1, from the text alone. Null is an empty text."""
+    """``doc_id`` and ``score``, from 0 to 1, from the text alone. Null is an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(machine)
-    schema = docs.schema.add("toxicity", "double")
-    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = shared.value
         for batch in batches:
-            texts, scores, size = [], [], 0
-            for text in batch.column(at):
-                texts.append((text.as_py() or "").encode())
-                size += len(texts[-1])
-                if size > _CHUNK:
-                    scores.append(machine.scores(texts))
-                    texts, size = [], 0
-            if texts:
-                scores.append(machine.scores(texts))
-            if scores:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, batch.column(1)))], ["doc_id", "score"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return scored(docs.select("doc_id", "text"), learned(docs, labels)).select(
-        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
+    return scored(docs, learned(docs, labels)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score at least ``THRESHOLD``."""
-    return scored(docs, learned(docs, labels)).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learned(docs, labels))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column(at)) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)

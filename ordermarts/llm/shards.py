@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ordermarts.llm.storage import new_folder
 
@@ -48,9 +49,10 @@ def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, seed: int
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written rows with their ``shard`` and ``slot``, which counts from 0 in each shard."""
-    rows = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The rows written to ``path``, which have these ``columns``, with their ``shard`` and ``slot``, which counts from 0 in each shard."""
+    added = [StructField("bucket", LongType()), StructField("place", IntegerType()), StructField("shard", IntegerType())]
+    rows = spark.read.schema(StructType([*columns, *added])).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
               .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot")))
@@ -63,7 +65,7 @@ def shard_report(docs: DataFrame) -> DataFrame:
     checksum, shard and slot, and the shard that it would have among one more."""
     path = new_folder(docs.sparkSession, "shards")
     write_shards(docs, path)
-    return read_shards(docs.sparkSession, path).select(
+    return read_shards(docs.sparkSession, path, docs.schema).select(
         "doc_id", record_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"), F.col("shard").cast("int"), "slot",
         shard_of("doc_id", N_SHARDS + 1).cast("int").alias("grown_shard"))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
-from functools import cache
 from hashlib import sha256
 from itertools import chain, islice
 from os.path import commonprefix
@@ -29,8 +28,8 @@ from ordermarts.llm.texts import map_rows, utf8
 
 #: How the vocabularies in rank files expect texts to be split before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A worker forgets what it has remembered beyond these counts.
-MAX_STATES, MAX_PIECES = 400_000, 500_000
+#: Beyond these counts, a task forgets the newer half of what it has remembered.
+MAX_STATES, MAX_PIECES = 120_000, 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,15 +43,21 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.begun = {part: part for part in {token[:n] for token in ranks for n in range(1, len(token))}}
+        self.tokens = {token: token for token in ranks}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         start = ((b"", b"", ()),)
         self.number = {start: 0}
         self.states = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+
+    def _forget(self) -> None:
+        """Drops the newer half of the states: what texts need often, they needed early."""
+        half = len(self.states) // 2
+        for key in self.states[half:]:
+            del self.number[key]
+        del self.states[half:]
+        self.moves = {at: move for at, move in self.moves.items() if at >> 8 < half and move[0] < half}
 
     def merged(self, text: bytes) -> list[bytes]:
         """BPE by its definition: join the pair of lowest rank, the leftmost first."""
@@ -77,17 +82,16 @@ class Transducer:
         for begun, before, waiting in self.states[state]:
             begun += bytes((byte,))
             if ended is None and begun in self.ranks and self._may_follow(before, begun):
-                ended = b"", begun, (*waiting, self.ranks[begun])
+                ended = b"", self.tokens[begun], (*waiting, self.ranks[begun])
             if begun in self.begun:
-                after.append((begun, before, waiting))
+                after.append((self.begun[begun], before, waiting))
         after.append(ended)
         sure = tuple(commonprefix([waiting for _, _, waiting in after]))
         key = tuple((begun, before, waiting[len(sure):]) for begun, before, waiting in after)
         if key not in self.number:
             self.number[key] = len(self.states)
             self.states.append(key)
-            self.moves.append({})
-        self.moves[state][byte] = move = self.number[key], sure
+        self.moves[state << 8 | byte] = move = self.number[key], sure
         return move
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -98,7 +102,7 @@ class Transducer:
             self._forget()
         state, out, moves = 0, [], self.moves
         for byte in piece:
-            state, sure = moves[state].get(byte) or self._move(state, byte)
+            state, sure = moves.get(state << 8 | byte) or self._move(state, byte)
             out += sure
         return (*out, *self.states[state][-1][2])
 
@@ -115,7 +119,7 @@ class Codec:
     def encode(self, text: str) -> list[int]:
         pieces = self.split(text)
         if len(self.known) > MAX_PIECES:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), MAX_PIECES // 2))
         for piece in set(pieces).difference(self.known):
             self.known[piece] = self.transducer.encode(piece.encode())
         return list(chain.from_iterable(map(self.known.__getitem__, pieces)))
@@ -128,12 +132,6 @@ class Codec:
         yield characters.decode(b"", final=True)
 
 
-@cache
-def codec(path: str) -> Codec:
-    """One codec for each worker process and rank file."""
-    return Codec(read_ranks(path))
-
-
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the token ids of each text.
 
@@ -141,7 +139,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     rank file has to be readable under the same path on every executor.
     """
     def start():
-        encode = codec(ranks_path).encode
+        encode = Codec(read_ranks(ranks_path)).encode
         return lambda doc_id, text: [(doc_id, encode(text.decode("utf-8", "replace")))]
 
     return map_rows(docs.select("doc_id", utf8()), start, "doc_id long, ids array<int>")
@@ -150,7 +148,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the text of each list of ``ids``; null ids give an empty text."""
     def start():
-        decode = codec(ranks_path).decode
+        decode = Codec(read_ranks(ranks_path)).decode
         return lambda doc_id, ids: [(doc_id, "".join(decode(ids or ())))]
 
     return map_rows(tokens.select("doc_id", "ids"), start, "doc_id long, text string")
@@ -159,7 +157,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encodes each text, decodes the ids again and returns digests of both."""
     def start():
-        both = codec(ranks_path)
+        both = Codec(read_ranks(ranks_path))
         names = {rank: str(rank) for rank in both.tokens}
 
         def digests(doc_id, text):
@@ -178,7 +176,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them."""
     def start():
-        both = codec(ranks_path)
+        both = Codec(read_ranks(ranks_path))
 
         def rows(doc_id, text):
             ids = both.encode(text.decode("utf-8", "replace"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,24 +93,49 @@ def unpack(packed: bytes, first: int = 0, last: int | None = None) -> np.ndarray
 class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
-    Right for tokenizers that drop white space and never join what it parts.
+    Right for byte-level tokenizers that ignore case, drop white space, never join
+    what it parts, and split letters from punctuation. Plain Latin words, with a
+    full stop or comma at most, go to the tokenizer's model at once; all others
+    pass through its normalizer and splitter.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.encode_batch = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        self.encode_batch, self.model = tokenizer.encode_batch_fast, tokenizer.model
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spelled(chr(code))[0][0] for code in range(128, 256)}
+        self.marks = {mark: self._bytes(e.ids) for mark, e in zip(".,", self.encode_batch([".", ","], add_special_tokens=False))} | {"": b""}
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            mark = text[-1:] if text.endswith((".", ",")) else ""
+            letters = text.removesuffix(mark)
+            if letters.isalpha() and max(letters) <= "\xff":
+                tokens = self.model.tokenize(letters.lower().translate(self.spelling))
+                self.known[word] = self._bytes([token.id for token in tokens]) + self.marks[mark]
+            else:
+                others.append((word, text))
+        if others:
+            found = self.encode_batch([text for _, text in others], add_special_tokens=False)
+            self.known.update((word, self._bytes(e.ids)) for (word, _), e in zip(others, found))
+
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = text.replace(b"\n", b" ").split(b" ")
         if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            found = self.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
+        if new := set(words).difference(self.known):
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -8,8 +8,9 @@ do the work of 600.
 Documents with equal sets count once. Within a table's bucket no pairs are
 listed: every member is compared with the bucket's hub, the member that shares
 most buckets with others, and with its first member. A candidate becomes a link
-only if the whole sets are alike enough. Buckets that still hold several
-components then offer further members for comparison until no link is found.
+only if the whole sets are alike enough. The most promising candidate of each
+document is tried first, the others only where they would join two components.
+Two members that are alike to each other alone can be missed in a large bucket.
 """
 
 from __future__ import annotations

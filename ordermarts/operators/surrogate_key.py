@@ -7,8 +7,9 @@ leading key is split by the later keys), sorted inside each range, and
 numbered locally; a small table of per-range row counts, one row per range,
 turns local numbers into global ones through a running total.
 
-Both uses of the ranged data come from one shuffle (Spark reuses the
-exchange), and every column joins the sort as a final tie-breaker, so a
+Both uses of the ranged data come from one shuffle: Spark reuses the exchange,
+and where a session turns that off, the ranged rows are checkpointed first,
+since a second shuffle would draw other bounds. Every column joins the sort as a final tie-breaker, so a
 recomputed partition after an executor loss gets exactly the same numbers.
 
 Rows identical in every column cannot be split by range bounds. With
@@ -86,6 +87,8 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: st
     # The range id is taken before the in-range sort, which never moves rows
     # between partitions, so counting rows per range needs no sort.
     in_ranges = source.repartitionByRange(n, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+    if spark.conf.get("spark.sql.exchange.reuse").lower() != "true":
+        in_ranges = in_ranges.checkpoint()
     ranged = (in_ranges.sortWithinPartitions(*sort_cols)
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_RANGE).cast("long"), _POSITION_BITS)))

@@ -28,6 +28,7 @@ from ordermarts.plans import rollups
 from ordermarts.sources.staging import Staging
 
 DEFAULT_CUTOFF = "1997-08-02"
+ACTIVE_SHARE = 0.995
 HORIZON_DAYS = 365
 FEATURES = ["recency_days", "frequency", "orders_last_year", "tenure_days", "mean_gap_days",
             "log_net_revenue"]
@@ -91,12 +92,19 @@ def churn_probability(stg: Staging, cutoff: str = DEFAULT_CUTOFF,
     return score(model, data).select("customer_key", "churn_probability")
 
 
+def last_active_day(stg: Staging, share: float = ACTIVE_SHARE) -> str:
+    """The day by which ``share`` of all orders were placed. Unlike the latest
+    order date, a few misdated orders hardly move it."""
+    day = F.percentile_approx(F.unix_date("order_date"), F.lit(share), F.lit(100_000))
+    return str(stg.orders.agg(F.date_from_unix_date(day)).first()[0])
+
+
 def predicted_clv(stg: Staging, as_of: str | None = None, years: int = 3,
                   discount_rate: float = 0.10) -> DataFrame:
     """Forward-looking value per customer over ``years`` years as of ``as_of``
-    (default: the latest order date)."""
+    (default: see ``last_active_day``)."""
     if as_of is None:
-        as_of = str(stg.orders.agg(F.max("order_date")).first()[0])
+        as_of = last_active_day(stg)
     train_cutoff = str(dt.date.fromisoformat(as_of) - dt.timedelta(days=HORIZON_DAYS))
     model = fit_churn_model(labelled(stg, train_cutoff))
     now = score(model, customer_features(stg, as_of))

@@ -11,7 +11,7 @@ WITH cal AS (
          l.l_discount AS discount, l.l_tax AS tax_rate, l.l_returnflag AS return_flag,
          l.l_linestatus AS line_status, l.l_shipdate AS ship_date, l.l_commitdate AS commit_date,
          l.l_receiptdate AS receipt_date, l.l_shipinstruct AS ship_instruct, l.l_shipmode AS ship_mode,
-         l.l_comment AS line_comment, h.o_orderdate AS order_date, h.o_orderstatus AS order_status,
+         h.o_orderdate AS order_date, h.o_orderstatus AS order_status,
          h.o_orderpriority AS order_priority, ps.ps_availqty AS available_quantity,
          ps.ps_supplycost AS supply_cost,
          l.l_extendedprice * l.l_discount AS disc, l.l_extendedprice * (1 - l.l_discount) AS net,
@@ -23,7 +23,7 @@ WITH cal AS (
   LEFT JOIN partsupp ps ON l.l_partkey = ps.ps_partkey AND l.l_suppkey = ps.ps_suppkey
 ), y AS (
   SELECT x.*, CASE WHEN x.net <> 0 THEN CAST(x.margin AS DOUBLE) / CAST(x.net AS DOUBLE) END AS margin_pct,
-         CAST(row_number() OVER (ORDER BY x.supplier_key NULLS FIRST, x.order_key NULLS FIRST, x.line_number NULLS FIRST, x.part_key NULLS FIRST, x.quantity NULLS FIRST, x.gross NULLS FIRST, x.discount NULLS FIRST, x.tax_rate NULLS FIRST, x.return_flag NULLS FIRST, x.line_status NULLS FIRST, x.ship_date NULLS FIRST, x.commit_date NULLS FIRST, x.receipt_date NULLS FIRST, x.ship_instruct NULLS FIRST, x.ship_mode NULLS FIRST, x.line_comment NULLS FIRST, x.order_date NULLS FIRST, x.order_status NULLS FIRST, x.order_priority NULLS FIRST, x.available_quantity NULLS FIRST, x.supply_cost NULLS FIRST) AS BIGINT) AS k
+         CAST(row_number() OVER (ORDER BY x.supplier_key NULLS FIRST, x.order_key NULLS FIRST, x.line_number NULLS FIRST, x.part_key NULLS FIRST, x.quantity NULLS FIRST, x.gross NULLS FIRST, x.discount NULLS FIRST, x.tax_rate NULLS FIRST, x.return_flag NULLS FIRST, x.line_status NULLS FIRST, x.ship_date NULLS FIRST, x.commit_date NULLS FIRST, x.receipt_date NULLS FIRST, x.ship_instruct NULLS FIRST, x.ship_mode NULLS FIRST, x.order_date NULLS FIRST, x.order_status NULLS FIRST, x.order_priority NULLS FIRST, x.available_quantity NULLS FIRST, x.supply_cost NULLS FIRST) AS BIGINT) AS k
   FROM x
 ), sgeo AS (
   SELECT s.s_suppkey, n.n_nationkey, n.n_name, r.r_regionkey, r.r_name, s.s_name, s.s_address,

@@ -44,7 +44,7 @@ def fact_order_fulfillment(stg: Staging, customer_geo: DataFrame, supplier_dim:
     # Lines are numbered while still narrow: every lookup below is a left
     # join on a unique key (orders, customers, suppliers, parts), so it keeps
     # one row per line and the numbers stay 1..N.
-    lines = with_surrogate_key(stg.lineitem, ["order_key", "line_number", "part_key", "supplier_key",
+    lines = with_surrogate_key(stg.lineitem.drop("line_comment"), ["order_key", "line_number", "part_key", "supplier_key",
                                               "extended_price"], "order_fulfillment_fact_key", keyed=keyed,
                                copies=True)
     li = (lines.join(orders, "order_key", "left")

@@ -100,11 +100,14 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | N
     if same_shape:
         # Atomic for readers: one catalog update moves the table to the new rows.
         spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_string(location)}")
-        spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('comment' = {_sql_string(table_comment or '')})")
-        for f in fields:
-            if "comment" in f.metadata:
-                spark.sql(f"ALTER TABLE {full} ALTER COLUMN {_quote(f.name)} "
-                          f"COMMENT {_sql_string(f.metadata['comment'])}")
+        if table_comment:
+            spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('comment' = {_sql_string(table_comment)})")
+        else:
+            spark.sql(f"ALTER TABLE {full} UNSET TBLPROPERTIES IF EXISTS ('comment')")
+        for f, old in zip(fields, existing.fields):
+            comment = f.metadata.get("comment", "")
+            if comment != old.metadata.get("comment", ""):
+                spark.sql(f"ALTER TABLE {full} ALTER COLUMN {_quote(f.name)} COMMENT {_sql_string(comment)}")
         spark.catalog.refreshTable(full)
     else:
         # A new table, or a changed column set: the definition itself changes.
@@ -126,7 +129,7 @@ def describe_published(spark: SparkSession, schema: str, table: str, row_count:
     cols = []
     for i, f in enumerate(spark.table(full).schema.fields, start=1):
         cols.append((schema, table, i, f.name, f.dataType.simpleString(),
-                     f.metadata.get("comment"), table_comment, rows))
+                     f.metadata.get("comment") or None, table_comment or None, rows))
     out_schema = T.StructType([
         T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
         T.StructField("column_position", T.IntegerType()), T.StructField("column_name", T.StringType()),

@@ -99,7 +99,7 @@ def fact_supplier_performance(stg: Staging, supplier_dim: DataFrame, calendar: C
     margin, markup, stock use, four classes and a surrogate key."""
     # Numbered after the offer join (offers may repeat) and before the
     # supplier and part lookups, which are left joins on unique keys.
-    li = with_surrogate_key(supplier_lines(stg), ["supplier_key", "order_key", "line_number"],
+    li = with_surrogate_key(supplier_lines(stg).drop("line_comment"), ["supplier_key", "order_key", "line_number"],
                             "supplier_performance_fact_key", keyed=keyed, copies=True)
     sd = supplier_dim.select(
         F.col("supplier_key").alias("_dim_supplier"), "nation_key", "region_key",

@@ -116,16 +116,17 @@ def source_path(base_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, base_dir: str, name: str, infer: bool = False) -> DataFrame:
     """Read one source under ``base_dir`` with its declared column types.
 
-    The declared schema is given to the reader, so no file footer is opened
-    to infer one (which matters with many files); filters and column pruning
-    reach the Parquet scan. Files whose physical types differ from the
+    A declared column that the files lack is an error; this looks at one file's
+    footer and reads no rows. The declared schema is then given to the reader;
+    filters and column pruning reach the Parquet scan. Files whose physical types differ from the
     declared ones can be read with ``infer=True``, which casts after reading.
     """
     if name not in SOURCE_SCHEMAS:
         raise KeyError(f"unknown source {name!r}; expected one of {SOURCE_NAMES}")
     schema = SOURCE_SCHEMAS[name]
+    found = conform(spark.read.parquet(source_path(base_dir, name)), schema, name)
     if infer:
-        return conform(spark.read.parquet(source_path(base_dir, name)), schema, name)
+        return found
     return spark.read.schema(schema).parquet(source_path(base_dir, name))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from types import SimpleNamespace
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -32,3 +35,11 @@ def test_churn_probability_is_deterministic_and_bounded(spark, sf0001):
 def test_predicted_value_is_not_negative(spark, sf0001):
     rows = jobs.predicted_clv(spark, sf0001).collect()
     assert rows and all(r.predicted_clv >= 0 and 0 <= r.churn_probability <= 1 for r in rows)
+
+
+def test_misdated_orders_hardly_move_the_as_of_date(spark, sf001):
+    orders = load_staging(spark, sf001).orders
+    strays = orders.limit(5).withColumn("order_date", F.lit("2035-01-01").cast("date"))
+    before = date.fromisoformat(churn.last_active_day(SimpleNamespace(orders=orders)))
+    after = date.fromisoformat(churn.last_active_day(SimpleNamespace(orders=orders.unionByName(strays))))
+    assert abs((after - before).days) < 10

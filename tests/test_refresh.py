@@ -30,6 +30,14 @@ def test_publish_replaces_whole_table_with_comments(spark, sf0001):
     assert [r.column_position for r in desc.values()] == list(range(1, len(df.columns) + 1))
 
 
+def test_publishing_again_clears_descriptions(spark):
+    rows = spark.range(2)
+    publish_table(spark, rows, "described", "staging", table_comment="first", column_comments={"id": "the id"})
+    publish_table(spark, rows, "described", "staging")
+    (column,) = describe_published(spark, "STAGING", "described").collect()
+    assert column.column_comment is None and column.table_comment is None
+
+
 def test_publish_job_reports_columns(spark, sf0001):
     out = jobs.publish_table_job(spark, sf0001).collect()
     assert [r.column_name for r in out][:2] == ["customer_key", "customer_name"]
@@ -63,8 +71,30 @@ def test_mart_dependants_skip_after_failed_fact(spark, sf0001):
                                     "fact_shipping_analysis")} == {"skipped"}
 
 
-class Stop(RuntimeError):
-    pass
+class Stop(BaseException):
+    """Not an ordinary error: nothing catches the end of a process."""
+
+
+def test_transient_error_leaves_every_table_built(spark, tiny):
+    raised = []
+
+    def fail_once(model):
+        if model == "fact_line_pricing_analysis" and not raised:
+            raised.append(model)
+            raise RuntimeError("made up for this test: storage was away for a moment")
+
+    assert {s.status for s in run_refresh(spark, tiny, on_written=fail_once)} == {"success"}
+    assert raised
+
+
+def test_lasting_error_fails_one_mart_only(spark, tiny):
+    def fail(model):
+        if model == "fact_customer_orders":
+            raise RuntimeError("made up for this test: storage stays away")
+
+    statuses = {s.model: s.status for s in run_refresh(spark, tiny, on_written=fail)}
+    assert list(statuses) == ALL_MODELS and statuses["fact_customer_orders"] == "failed"
+    assert statuses["fact_line_pricing_analysis"] == statuses["fact_order_summary"] == "success"
 
 
 def test_rerun_after_stop_matches_uninterrupted_run(spark, tiny):

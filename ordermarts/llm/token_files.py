@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from functools import cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -94,9 +95,9 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     Right for byte-level tokenizers that ignore case, drop white space, never join
-    what it parts, and split letters from punctuation. Plain Latin words, with a
-    full stop or comma at most, go to the tokenizer's model at once; all others
-    pass through its normalizer and splitter.
+    what it parts, and split letters from punctuation. Plain Latin words, with one
+    punctuation mark at the end at most, go to the tokenizer's model at once; all
+    others pass through its normalizer and splitter.
     """
 
     def __init__(self, path: str):
@@ -107,7 +108,9 @@ class WordEncoder:
         self.encode_batch, self.model = tokenizer.encode_batch_fast, tokenizer.model
         spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {code: spelled(chr(code))[0][0] for code in range(128, 256)}
-        self.marks = {mark: self._bytes(e.ids) for mark, e in zip(".,", self.encode_batch([".", ","], add_special_tokens=False))} | {"": b""}
+        self.spelled_ids = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        marks = self.encode_batch(list(punctuation), add_special_tokens=False)
+        self.marks = {mark: self._bytes(e.ids) for mark, e in zip(punctuation, marks)}
         self.known: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -118,11 +121,11 @@ class WordEncoder:
         others = []
         for word in words:
             text = word.decode("utf-8", "replace")
-            mark = text[-1:] if text.endswith((".", ",")) else ""
-            letters = text.removesuffix(mark)
-            if letters.isalpha() and max(letters) <= "\xff":
-                tokens = self.model.tokenize(letters.lower().translate(self.spelling))
-                self.known[word] = self._bytes([token.id for token in tokens]) + self.marks[mark]
+            mark = self.marks.get(text[-1:], b"")
+            letters = text[:-1] if mark else text
+            if letters.isalpha() and (letters.isascii() or max(letters) <= "\xff"):
+                letters = letters.lower() if letters.isascii() else letters.lower().translate(self.spelling)
+                self.known[word] = b"".join([self.spelled_ids[token.id] for token in self.model.tokenize(letters)]) + mark
             else:
                 others.append((word, text))
         if others:
@@ -145,7 +148,6 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-
 _SEGMENT = "segment long, doc_ids array<long>, n_tokens array<long>, n_ids long, packed binary"
 
 

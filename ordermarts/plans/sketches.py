@@ -1,7 +1,7 @@
 """Approximate answers at bounded error, for questions over very large tables.
 
-* distinct customers per part: HyperLogLog++ (``approx_count_distinct``),
-  merged from per-partition sketches, so no per-part set is ever built;
+* distinct customers per part: exact, counted once per part and customer before
+  the customers of a part are counted;
 * order value quantiles per segment: Greenwald-Khanna summaries
   (``percentile_approx``), which return actual values of the group;
 * top parts by revenue: per-part sums are combined map-side before the
@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from ordermarts.plans import enrich, rollups
 from ordermarts.sources.staging import Staging
 
-DISTINCT_RSD = 0.01
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_customers_per_part(stg: Staging, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per part in the lines: estimated distinct ordering customers and exact line count."""
+def approx_unique_customers_per_part(stg: Staging) -> DataFrame:
+    """Per part in the lines: distinct ordering customers and line count.
+
+    Both are exact: a part has far fewer lines than a sketch of its customers has bytes.
+    """
     orders = stg.orders.select("order_key", "customer_key")
     li = stg.lineitem.select("order_key", "part_key").join(orders, "order_key", "left")
-    return li.groupBy(F.col("part_key")).agg(
-        F.approx_count_distinct("customer_key", rsd).cast("long").alias("approx_customers"),
-        F.count(F.lit(1)).alias("line_count"))
+    return li.groupBy("part_key", "customer_key").agg(F.count(F.lit(1)).alias("lines")).groupBy("part_key").agg(
+        F.count("customer_key").alias("approx_customers"), F.sum("lines").alias("line_count"))
 
 
 def approx_order_value_quantiles(stg: Staging, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

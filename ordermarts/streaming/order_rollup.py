@@ -49,10 +49,9 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
 
 
 def start_order_rollup_upsert(spark: SparkSession, landing_dir: str, target_dir: str,
-                              checkpoint_dir: str, files_per_batch: int = 1,
-                              buckets: int = 64) -> StreamingQuery:
+                              checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream; it processes what has landed and then stops."""
-    table = KeyedTable(spark, target_dir, ["order_key"], ORDER_TOTALS_SCHEMA, buckets)
+    table = KeyedTable(spark, target_dir, ["order_key"], ORDER_TOTALS_SCHEMA)
     totals = order_totals(read_landing(spark, landing_dir, files_per_batch))
     return (totals.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
@@ -60,5 +59,5 @@ def start_order_rollup_upsert(spark: SparkSession, landing_dir: str, target_dir:
             .trigger(availableNow=True).start())
 
 
-def order_rollup_table(spark: SparkSession, target_dir: str, buckets: int = 64) -> DataFrame:
-    return KeyedTable(spark, target_dir, ["order_key"], ORDER_TOTALS_SCHEMA, buckets).read()
+def order_rollup_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    return KeyedTable(spark, target_dir, ["order_key"], ORDER_TOTALS_SCHEMA).read()

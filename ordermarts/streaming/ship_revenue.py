@@ -52,10 +52,9 @@ def daily_ship_revenue(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
 
 
 def start_daily_ship_revenue(spark: SparkSession, landing_dir: str, target_dir: str,
-                             checkpoint_dir: str, files_per_batch: int = 1,
-                             buckets: int = 16) -> StreamingQuery:
+                             checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream; it processes what has landed and then stops."""
-    table = KeyedTable(spark, target_dir, ["ship_date"], DAILY_SCHEMA, buckets)
+    table = KeyedTable(spark, target_dir, ["ship_date"], DAILY_SCHEMA)
     daily = daily_ship_revenue(read_landing(spark, landing_dir, files_per_batch))
     return (daily.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
@@ -63,5 +62,5 @@ def start_daily_ship_revenue(spark: SparkSession, landing_dir: str, target_dir:
             .trigger(availableNow=True).start())
 
 
-def daily_ship_revenue_table(spark: SparkSession, target_dir: str, buckets: int = 16) -> DataFrame:
-    return KeyedTable(spark, target_dir, ["ship_date"], DAILY_SCHEMA, buckets).read()
+def daily_ship_revenue_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    return KeyedTable(spark, target_dir, ["ship_date"], DAILY_SCHEMA).read()

@@ -1,94 +1,51 @@
 """A keyed table that micro-batches upsert into, stored as Parquet.
 
-Rows are hash-bucketed on the key into ``bucket=<n>`` partition folders. An
-upsert rewrites only the buckets its keys fall in: the affected buckets'
-current rows minus the changed keys, plus the changed rows. The merged
-buckets are first written to a staging folder of their own, then swapped in
-with a dynamic partition overwrite, so a replayed batch (after a restart)
-rewrites the same buckets with the same rows: upserts of complete rows are
-idempotent. Bucket numbers come from a hash of the key, so a hot key touches
-one bucket and never pulls others along.
+A batch only adds its changed rows, marked with the batch's number; a read
+takes the latest row of each key. Nothing is ever replaced in place, so a stop
+at any moment loses no row, and a batch costs what its own rows cost. After a
+restart the stopped batch comes again under its number: rows of it that had
+already landed are then there twice, and the read takes either.
+
+Reading costs grow with the number of batches. From time to time, write the
+result of ``read`` to a new table and start a new stream from there.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
-
-
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _fs_path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+BATCH = "_batch"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created moments ago (a batch's staging copy)."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` with one row per key."""
+    """A Parquet table at ``path`` with one row per key, fed by one stream."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
-                 buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        if not _exists(self.spark, self.data_path):
+        """The current rows, one per key; null is a key like others."""
+        if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self.data_path).drop(BUCKET)
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = self.spark.read.schema(stored).parquet(self.path).groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), BATCH).alias("_latest"))
+        return latest.select(*self.keys, "_latest.*").select(*self.schema.names)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of ``changed`` (complete rows, one per key)."""
-        # One micro-batch of changed rows, used several times below.
-        changed = changed.select([f.name for f in self.schema.fields]).withColumn(
-            BUCKET, _bucket(self.keys, self.buckets)).persist()
-        try:
-            self._merge(changed, batch_id)
-        finally:
-            changed.unpersist()
-
-    def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        # The affected bucket numbers: at most ``buckets`` integers.
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        staging = f"{self.path}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
-        if _exists(self.spark, self.data_path):
-            full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-            current = (self.spark.read.schema(full).parquet(self.data_path)
-                       .filter(F.col(BUCKET).isin(touched)))
-            kept = current.join(changed.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.data_path))
-        _remove_own_folder(self.spark, staging)
+        (changed.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH))
+         .write.mode("append").parquet(self.path))

@@ -94,7 +94,7 @@ def test_late_lines_are_counted_as_late(spark, folder):
 
 def test_upsert_replay_is_idempotent(spark, folder):
     from ordermarts.streaming.order_rollup import ORDER_TOTALS_SCHEMA
-    table = KeyedTable(spark, os.path.join(folder, "t"), ["order_key"], ORDER_TOTALS_SCHEMA, buckets=4)
+    table = KeyedTable(spark, os.path.join(folder, "t"), ["order_key"], ORDER_TOTALS_SCHEMA)
     first = spark.createDataFrame([(1, 1, 1.0, 2.0, 2.0, 0, None), (2, 1, 1.0, 3.0, 3.0, 1, None)],
                                   ORDER_TOTALS_SCHEMA)
     table.upsert(first, 0)
@@ -105,6 +105,21 @@ def test_upsert_replay_is_idempotent(spark, folder):
     assert got == {1: 1, 2: 2}
 
 
+def test_upsert_survives_a_stop_between_files(spark, folder):
+    from ordermarts.streaming.order_rollup import ORDER_TOTALS_SCHEMA
+    table = KeyedTable(spark, os.path.join(folder, "t"), ["order_key"], ORDER_TOTALS_SCHEMA)
+
+    def totals(count, *keys):
+        return spark.createDataFrame([(k, count, 1.0, 2.0, 2.0, 0, None) for k in keys], ORDER_TOTALS_SCHEMA)
+
+    table.upsert(totals(1, 1, 2, 3, None), 0)
+    table.upsert(totals(2, 2), 1)  # only this part of batch 1 landed before the stop
+    assert {r.order_key: r.line_item_count for r in table.read().collect()} == {1: 1, 2: 2, 3: 1, None: 1}
+    table.upsert(totals(2, 2, 3, None), 1)
+    rows = table.read().collect()
+    assert len(rows) == 4 and {r.order_key: r.line_item_count for r in rows} == {1: 1, 2: 2, 3: 2, None: 2}
+
+
 def test_incremental_equals_full_rebuild(spark, scratch_dir, tiny):
     from ordermarts.sources.reader import load_sources
     sources = load_sources(spark, tiny)

@@ -10,7 +10,12 @@ listed: every member is compared with the bucket's hub, the member that shares
 most buckets with others, and with its first member. A candidate becomes a link
 only if the whole sets are alike enough. The most promising candidate of each
 document is tried first, the others only where they would join two components.
-Two members that are alike to each other alone can be missed in a large bucket.
+
+Two members of a larger bucket can be alike to each other alone. So the members of
+buckets that still hold several components are joined on their rarer shingles. In any
+order of all shingles, the first one that two sets have in common bounds how many
+they can share, so no pair that is alike enough is left out. With rare shingles first, texts
+that merely share a template do not meet.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ SHINGLE = 5
 PERCENT = 85
 KEYS = 10
 MINHASHES = 3
+#: Members with the same shingle that one part of the join on shingles handles.
+_PART = 1000
 _RANDOM = np.random.default_rng(7)
 _MASKS, _FACTORS = (_RANDOM.integers(0, 2 ** 64, (2 * KEYS * MINHASHES, 1), np.uint64) for _ in range(2))
 
@@ -83,6 +90,58 @@ def _candidates(buckets: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count("*").alias("tables")))
 
 
+def _undecided(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """``member`` and ``component`` of all in buckets with more than two members and several components."""
+    placed = buckets.where("n > 2").join(found, F.col("member") == F.col("node"), "left").select(
+        "bucket", "member", F.coalesce("component", "member").alias("component"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(several, "bucket", "left_semi").select("member", "component").distinct()
+
+
+def _rarer_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of each member that can be the first it has in common with a similar
+    member of another component, rare ones first.
+
+    ``rest`` counts the shingles from this one on that other components have too,
+    ``holders`` the members with the shingle, and ``usual`` tells whether the member
+    belongs to the component that has it most often.
+    """
+    def start():
+        def rows(member, component, text):
+            found = shingles(text)
+            yield member, component, len(found), found.view(np.int64).tolist()
+
+        return rows
+
+    read = members.join(texts, F.col("member") == F.col("doc_id")).select("member", "component", "text")
+    sets = stored(map_rows(read, start, "member long, component long, size long, shingles array<long>"), "shingles")
+    held = sets.select("member", "component", "size", F.explode("shingles").alias("shingle"))
+    common = stored(held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.mode("component").alias("most")).where("low != high").drop("low", "high"), "common-shingles")
+    ordered = held.join(common, "shingle").groupBy("member", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "most"))).alias("shared"))
+    placed = ordered.where(100 * F.size("shared") >= PERCENT * F.col("size")).select(
+        "member", "component", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "at"))
+    return placed.select("member", "component", "size", (F.col("n_shared") - F.col("place")).alias("rest"), "at.holders", "at.shingle",
+                         (F.col("at.most") == F.col("component")).alias("usual")).where(100 * F.col("rest") >= PERCENT * F.col("size"))
+
+
+def _pairs_by_shingles(rarer: DataFrame) -> DataFrame:
+    """All pairs from different components whose sets can be alike enough."""
+    parts = F.floor(F.col("holders") / _PART).cast("int")
+    larger = rarer.select("shingle", "usual", F.pmod(F.xxhash64("member"), parts + 1).cast("int").alias("part"),
+                          *(F.col(c).alias(f"{c}_b") for c in ("member", "component", "size", "rest")))
+    # The smaller set of a pair shares at least this much of itself. Two members of the usual component need not meet.
+    smaller = rarer.where((100 + PERCENT) * F.col("rest") >= 2 * PERCENT * F.col("size")).select(
+        "shingle", F.explode(F.when(F.col("usual"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("usual"),
+        F.sequence(F.lit(0), parts).alias("parts"), "member", "component", "size", "rest")
+    met = smaller.withColumn("part", F.explode("parts")).drop("parts").join(larger, ["shingle", "usual", "part"]).where(
+        (F.col("component") != F.col("component_b")) & (F.struct("size", "member") < F.struct("size_b", "member_b"))
+        & ((100 + PERCENT) * F.least("rest", "rest_b") >= PERCENT * (F.col("size") + F.col("size_b"))))
+    return met.select(F.least("member", "member_b").alias("a"), F.greatest("member", "member_b").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose whole sets are alike enough."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -119,13 +178,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = signed.where("digest is not null and doc_id is not null")
     sets = stored(known.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("least")).select(
         "digest", F.col("least.doc_id").alias("member"), F.col("least.keys").alias("keys")), "sets")
-    pairs = stored(_candidates(stored(_shared_buckets(sets), "buckets")), "pairs")
+    buckets = stored(_shared_buckets(sets), "buckets")
+    pairs = stored(_candidates(buckets), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("involved")).distinct()
     texts = stored(docs.select("doc_id", utf8()).join(involved, F.col("doc_id") == F.col("involved"), "left_semi"), "texts")
     best = pairs.groupBy("b").agg(F.max(F.struct("tables", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(_links(best, texts), "links")
-    more = stored(_links(_across(pairs, components(links)), texts), "links")
-    found = components(links.unionAll(more))
+    links = links.unionAll(stored(_links(_across(pairs, components(links)), texts), "links"))
+    found = components(links)
+    rarer = stored(_rarer_shingles(_undecided(buckets, found), texts), "rarer-shingles")
+    found = components(links.unionAll(stored(_links(_pairs_by_shingles(rarer), texts), "links")))
 
     members = sets.join(found, F.col("member") == F.col("node"), "left").select(
         F.col("digest").alias("set_digest"), F.coalesce("component", "member").alias("component"))

@@ -196,6 +196,21 @@ def test_near_duplicates(docs, none, texts):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_within_a_template(spark):
+    """300 made-up texts share a template (0.80 alike); every two of them share more (0.86)."""
+    rng = random.Random(11)
+
+    def part(n):
+        return " ".join(str(rng.randrange(10 ** 9)) for _ in range(n))
+
+    template, rows = part(404), []
+    for first in range(0, 300, 2):
+        both = f"{template} {part(16)}"
+        rows += [(first, f"{both} {part(34)}"), (first + 1, f"{both} {part(34)}")]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[k].component_id for k in range(300)] == [k - k % 2 for k in range(300)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 102), (102, 100), (7, 7)], "a long, b long")
     found = {row.node: row.component for row in components(edges).collect()}

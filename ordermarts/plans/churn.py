@@ -29,6 +29,7 @@ from ordermarts.sources.staging import Staging
 
 DEFAULT_CUTOFF = "1997-08-02"
 ACTIVE_SHARE = 0.995
+LONG_GAP_DAYS = 180
 HORIZON_DAYS = 365
 FEATURES = ["recency_days", "frequency", "orders_last_year", "tenure_days", "mean_gap_days",
             "log_net_revenue"]
@@ -93,10 +94,17 @@ def churn_probability(stg: Staging, cutoff: str = DEFAULT_CUTOFF,
 
 
 def last_active_day(stg: Staging, share: float = ACTIVE_SHARE) -> str:
-    """The day by which ``share`` of all orders were placed. Unlike the latest
-    order date, a few misdated orders hardly move it."""
+    """The last order date before the first gap of more than ``LONG_GAP_DAYS``
+    that follows the day by which ``share`` of all orders were placed. All
+    ordinary orders count, and a few misdated later ones do not."""
     day = F.percentile_approx(F.unix_date("order_date"), F.lit(share), F.lit(100_000))
-    return str(stg.orders.agg(F.date_from_unix_date(day)).first()[0])
+    last = stg.orders.agg(F.date_from_unix_date(day)).first()[0]
+    later = stg.orders.filter(F.col("order_date") > F.lit(last)).select("order_date").distinct()
+    for (date,) in later.sort("order_date").collect():
+        if (date - last).days > LONG_GAP_DAYS:
+            break
+        last = date
+    return str(last)
 
 
 def predicted_clv(stg: Staging, as_of: str | None = None, years: int = 3,

@@ -43,3 +43,10 @@ def test_misdated_orders_hardly_move_the_as_of_date(spark, sf001):
     before = date.fromisoformat(churn.last_active_day(SimpleNamespace(orders=orders)))
     after = date.fromisoformat(churn.last_active_day(SimpleNamespace(orders=orders.unionByName(strays))))
     assert abs((after - before).days) < 10
+
+
+def test_all_orders_before_the_misdated_ones_count(spark, sf001):
+    orders = load_staging(spark, sf001).orders
+    last = orders.agg(F.max("order_date")).first()[0]
+    strays = orders.limit(5).withColumn("order_date", F.lit("2035-01-01").cast("date"))
+    assert churn.last_active_day(SimpleNamespace(orders=orders.unionByName(strays))) == str(last)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermarts.llm.texts import map_rows, utf8
 
 WINDOW = 10
-#: Characters of test items in one automaton; larger benchmarks take several passes.
+#: Characters of test items in one automaton; larger benchmarks have several.
 MAX_ITEM_CHARS = 20_000_000
 _NOT_WORD = bytes(c for c in range(128) if not chr(c).isalnum())
 _SPACED = bytes.maketrans(_NOT_WORD, b" " * len(_NOT_WORD))
@@ -144,37 +144,26 @@ def found_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has ``item_id`` and ``text``. Null and empty texts have no words,
     an item without words is never found, and items with equal texts are found
-    together. A benchmark beyond ``MAX_ITEM_CHARS`` is searched part by part.
+    together. Each row of ``docs`` gives one row, whatever its ``doc_id``.
     """
-    schema = "doc_id long, n_words long, spans array<array<int>>, items array<string>"
-    found = None
-    for automaton in _automata(items):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def start(shared=shared):
-            automaton = shared.value
+    automata = [docs.sparkSession.sparkContext.broadcast(a) for a in _automata(items)]
 
-            def rows(doc_id, text):
-                text_words = words(text)
-                spans, names = automaton.hits(text_words)
-                yield doc_id, len(text_words), spans, sorted(names)
+    def start():
+        def rows(doc_id, text):
+            text_words = words(text)
+            hits = [a.value.hits(text_words) for a in automata]
+            yield doc_id, len(text_words), _merged([span for spans, _ in hits for span in spans]), sorted(set().union(*(names for _, names in hits)))
 
-            return rows
+        return rows
 
-        part = map_rows(docs.select("doc_id", utf8()), start, schema)
-        found = part if found is None else found.unionAll(part)
-        several = found is not part
-    if several:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return found
+    return map_rows(docs.select("doc_id", utf8()), start, "doc_id long, n_words long, spans array<array<int>>, items array<string>")
 
 
 def passage_report(found: DataFrame) -> DataFrame:
     """Counts of words, hit words and items for each document."""
     def start():
         def rows(doc_id, n_words, spans, items):
-            yield doc_id, n_words, sum(last - first for first, last in _merged(spans)), len(items), ",".join(items)
+            yield doc_id, n_words, sum(last - first for first, last in spans), len(items), ",".join(items)
 
         return rows
 

@@ -132,6 +132,17 @@ def test_passages(spark, docs, texts):
     assert rows[12].contaminated and 3 not in kept
 
 
+def test_passages_of_a_large_benchmark(spark, texts, monkeypatch):
+    """Rows without an id or with a repeated one stay apart, however many automata there are."""
+    rows = [(None, texts[12]), (None, texts[13]), (7, texts[12]), (7, texts[14])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(str(k), " ".join(texts[12].split()[k:k + 12])) for k in range(6)], "item_id string, text string")
+    one = sorted(map(str, decontaminate.passage_report(decontaminate.found_passages(docs, items)).collect()))
+    monkeypatch.setattr(decontaminate, "MAX_ITEM_CHARS", 100)
+    several = decontaminate.passage_report(decontaminate.found_passages(docs, items)).collect()
+    assert len(one) == 4 and sorted(map(str, several)) == one
+
+
 def test_host_rules(docs, none):
     rows = by_id(host_rules.judged_documents(docs))
     assert rows[0].base_failed and rows[0].n_words == 0 and not rows[0].kept

@@ -150,6 +150,13 @@ def _judged(found: DataFrame) -> DataFrame:
                         (F.col("looped") | (F.min("content").over(bucket) != F.max("content").over(bucket))).alias("mixed_bucket"))
 
 
+def _repeated(places: DataFrame) -> DataFrame:
+    """The single places whose content an earlier place has. Only equal contents
+    meet, so a very common string is dealt out by what surrounds it."""
+    before = F.lag("doc_id").over(Window.partitionBy("bucket", "content").orderBy("repeated", "doc_id", "first"))
+    return places.select("doc_id", "first", "last", (F.col("repeated") | before.isNotNull()).alias("repeated")).where("repeated")
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` and ``last``: runs of places at which 100 bytes start that
     also start earlier, in a smaller ``doc_id`` or before in the same text."""
@@ -159,7 +166,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
                  .agg(F.collect_list(F.struct("first", "last")).alias("segments")))
     places = (texts.join(open_ones, F.col("doc_id") == F.col("open_doc")).select("doc_id", "text", "segments")
               .mapInArrow(_single_places, _PLACES))
-    return segments.where("repeated").unionAll(_judged(places).where("repeated")).select("doc_id", "first", "last")
+    return segments.where("repeated").select("doc_id", "first", "last").unionAll(_repeated(places).select("doc_id", "first", "last"))
 
 
 def _kept(text: bytes, runs: list[dict]) -> tuple[bytes, int]:

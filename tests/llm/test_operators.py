@@ -193,6 +193,11 @@ def test_repeated_passages(docs, none, texts):
     assert repeated_passages.without_repeated_passages(none).count() == 0
 
 
+def test_common_passages_are_dealt_out_by_content(docs):
+    plan = repeated_passages.repeated_places(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(bucket#\d+L?, content#\d+L?", plan)
+
+
 def test_near_duplicates(docs, none, texts):
     rows = by_id(near_duplicates.near_duplicates(docs))
     sets = [{tuple(w[k:k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))} for w in ((t or "").encode().lower().split() for t in texts)]

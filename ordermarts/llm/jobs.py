@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermarts.llm import byte_bpe, decontaminate, host_rules, line_dedup, shards, token_files, toxicity
+from ordermarts.llm import byte_bpe, decontaminate, host_rules, line_dedup, piece_bpe, shards, token_files, toxicity
 from ordermarts.llm import repeated_passages as passages
+from ordermarts.llm.collocations import collocations
 from ordermarts.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from ordermarts.llm.storage import new_folder
 
@@ -73,3 +74,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats at least 100 bytes of earlier text."""
     return passages.passage_digests(passages.without_repeated_passages(table(spark, folder, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text's SentencePiece ids and of the text decoded from them."""
+    return piece_bpe.round_trip_digests(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))

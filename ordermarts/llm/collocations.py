@@ -7,16 +7,17 @@ before them gives all phrases that are one word longer, with their counts; the
 index in both directions also tells which single word, if any, always stands before
 or after a phrase. Spark sums these over all shards.
 
-Only frequent phrases are wanted, and they consist of frequent words and pairs. So
-three passes list words, then pairs of frequent words, then longer phrases made of
-frequent pairs. What is frequent is passed on as a bit map of fixed size: where two
-entries share a bit, a rare phrase is listed too and dropped with the exact counts.
+Only frequent phrases are wanted, and all parts of a frequent phrase are frequent. So
+three passes list words, then pairs and triples of frequent words, then phrases made of
+frequent pairs and triples. What is frequent is passed on as a bit map of fixed size:
+where two entries share a bit, a rare phrase is listed too and dropped with the exact
+counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from zlib import crc32
 
@@ -30,7 +31,7 @@ from ordermarts.llm.storage import stored
 from ordermarts.llm.texts import utf8
 
 SHARD_WORDS = 2_000_000
-#: Bits in a map of frequent words or pairs: a prime near 2^26, 8 MB.
+#: Bits in a map of frequent words or short phrases: a prime near 2^26, 8 MB.
 MAP_BITS = 67_108_859
 _BATCH = 200_000
 _END = b"\xff"
@@ -83,9 +84,13 @@ class WordIndex:
         return np.where(self._changes[low] == self._changes[high - 1], self.before[low], 0)
 
 
-def phrases(words: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """All phrases of 2 to ``depth`` words, by length: the ids of their words, their counts,
-    and the only word that ever stands before and after each (0 if there are several)."""
+def phrases(words: np.ndarray, depth: int, keep: Callable[[np.ndarray], np.ndarray] | None = None
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of 2 to ``depth`` words, by length: the ids of their words, their counts,
+    and the only word that ever stands before and after each (0 if there are several).
+
+    ``keep`` says of phrases whether they are wanted; others are not extended either.
+    """
     there, back = WordIndex(words, depth), WordIndex(words[::-1], depth)
     low, high = there.words()
     mirrored = low
@@ -99,11 +104,12 @@ def phrases(words: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
         starts = np.cumsum(held) - held
         place = np.empty(len(order), np.int64)
         place[order] = mirrored[owner[order]] + (high - low - held)[owner[order]] + sums - starts[owner[order]]
-        low, high, mirrored = longer, end, place
+        ids = words[there.order[longer][:, None] + np.arange(size)]
+        wanted = keep(ids) if keep else slice(None)
+        low, high, mirrored, ids = longer[wanted], end[wanted], place[wanted], ids[wanted]
         if not len(low):
             return
-        ids = words[there.order[low][:, None] + np.arange(size)]
-        yield ids, counts, there.only_before(low, high), back.only_before(mirrored, mirrored + counts)
+        yield ids, high - low, there.only_before(low, high), back.only_before(mirrored, mirrored + high - low)
 
 
 def linked(words: np.ndarray, link: np.ndarray) -> np.ndarray:
@@ -155,6 +161,15 @@ def _sliced(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
     yield from pa.table(columns, names).to_batches(_BATCH)
 
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """A key for each row of words' hashes."""
+    key = hashes[:, 0]
+    for column in hashes.T[1:]:
+        key = (key * 0x9E3779B1 + column) & (2 ** 62 - 1)
+        key ^= key >> 29
+    return key
+
+
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slots = keys % MAP_BITS
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) != 0
@@ -182,32 +197,36 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Counts of the pairs of frequent words, by a hash of both."""
+def _short_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """Counts of the pairs and triples of frequent words, by their keys."""
     def run(batches):
         for shard in _shards(batches):
             known = _has(words, shard.hashes)
             known[0] = False
             good = known[shard.words]
             text = linked(shard.words, good & np.append(good[1:], False))
-            index = WordIndex(text, 2)
-            low, high, _ = index.extended(*index.words())
-            first, second = text[index.order[low]], text[index.order[low] + 1]
-            yield from _sliced([pa.array((shard.hashes[first] << 31) + shard.hashes[second]), pa.array(high - low)], ["key", "n"])
+            index = WordIndex(text, 3)
+            low, high = index.words()
+            for size in (2, 3):
+                low, high, _ = index.extended(low, high)
+                ids = text[index.order[low][:, None] + np.arange(size)]
+                yield from _sliced([pa.array(_keys(shard.hashes[ids])), pa.array(high - low)], ["key", "n"])
 
     return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _phrase_counts(docs: DataFrame, pairs: np.ndarray, depth: int) -> DataFrame:
-    """Counts of phrases made of frequent pairs, and whether one word always stands beside them."""
+def _phrase_counts(docs: DataFrame, short: np.ndarray, depth: int) -> DataFrame:
+    """Counts of phrases made of frequent pairs and triples, and whether one word always stands beside them."""
     names = ["lang", "phrase", "size", "n", "before", "after"]
 
     def run(batches):
         for shard in _shards(batches):
             text = shard.words
             both = (text[:-1] > 0) & (text[1:] > 0)
-            link = np.append(both & _has(pairs, (shard.hashes[text[:-1]] << 31) + shard.hashes[text[1:]]), False)
-            for ids, counts, before, after in phrases(linked(text, link), depth):
+            link = np.append(both & _has(short, _keys(shard.hashes[np.stack([text[:-1], text[1:]], axis=1)])), False)
+            # The rest of a longer phrase has passed already.
+            frequent = lambda ids: _has(short, _keys(shard.hashes[ids[:, :3]]))
+            for ids, counts, before, after in phrases(linked(text, link), depth, frequent):
                 spelled = pc.binary_join_element_wise(*(shard.spelling.take(pa.array(column)) for column in ids.T), " ")
                 yield from _sliced([shard.langs.take(pa.array(ids[:, 0])), spelled, pa.array(np.full(len(ids), ids.shape[1], np.int32)),
                                     pa.array(counts), shard.spelling.take(pa.array(before)), shard.spelling.take(pa.array(after))], names)
@@ -237,8 +256,8 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     known = words.where(F.col("phrase").isNotNull())
     spelled = F.concat_ws(" ", "lang", "phrase")
     frequent = _bit_map(known.select(F.shiftright(F.crc32(spelled), 1).alias("key")))
-    pairs = _bit_map(_pair_counts(texts, frequent).where(F.col("n") >= min_count))
-    found = stored(_phrase_counts(texts, pairs, max_words).where(F.col("n") >= min_count), "phrases")
+    short = _bit_map(_short_counts(texts, frequent).where(F.col("n") >= min_count))
+    found = stored(_phrase_counts(texts, short, max_words).where(F.col("n") >= min_count), "phrases")
 
     counts = known.select("lang", "phrase", "n").unionAll(found.select("lang", "phrase", "n"))
     totals = words.where(F.col("phrase").isNull()).select("lang", F.col("n").alias("total"))

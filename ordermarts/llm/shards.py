@@ -34,38 +34,55 @@ def shard_of(key: str, n_shards: int, seed: int = SEED) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, seed: int = SEED) -> None:
-    """Writes all rows and columns of ``docs`` to new folders ``shard=0``, ... under ``path``.
+    """Writes all rows of ``docs``, each as a ``record``, to new folders ``shard=0``, ... under ``path``.
 
-    Rows of a shard are in random order, given by ``bucket`` and ``place``. Equal
-    texts and repeated rows are records like others, and so is a null text.
+    Records of a shard are in random order, given by ``bucket`` and ``place``: the same
+    one for the same rows, seed and number of shuffle partitions, however the rows were
+    dealt out before. Equal texts and repeated rows are records like others, and so is a
+    null text. Columns may have any name, but no map type.
     """
     total = docs.agg(F.sum(record_size())).first()[0] or 0
     buckets = total // (n_shards * BUCKET_BYTES) + 1
-    scattered = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("record"), shard_of("doc_id", n_shards, seed).alias("shard"),
-                            F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)).alias("bucket"))
-    filled = scattered.repartition("shard", "bucket").groupBy("shard", "bucket").agg(F.collect_list("record").alias("records"))
-    permuted = filled.select("shard", "bucket", F.posexplode(F.shuffle("records", seed)).alias("place", "record"))
-    (permuted.select("record.*", "shard", "bucket", "place").sortWithinPartitions("shard", "bucket", "place")
+    mark = F.xxhash64(F.lit(seed + 1), "doc_id", "text")
+    scattered = docs.select(F.struct(mark.alias("mark"), F.struct(*(docs[c] for c in docs.columns)).alias("record")).alias("marked"),
+                            shard_of("doc_id", n_shards, seed).alias("shard"), F.pmod(mark, F.lit(buckets)).alias("bucket"))
+    # Each task's shuffle draws from the seed and the task's number, so buckets have a fixed task and order.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = (scattered.repartition(tasks, "shard", "bucket").groupBy("shard", "bucket")
+              .agg(F.sort_array(F.collect_list("marked")).alias("records")).sortWithinPartitions("shard", "bucket"))
+    permuted = filled.select("shard", "bucket", F.posexplode(F.shuffle("records", seed)).alias("place", "marked"))
+    (permuted.select("marked.record", "shard", "bucket", "place").sortWithinPartitions("shard", "bucket", "place")
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """The rows written to ``path``, which have these ``columns``, with their ``shard`` and ``slot``, which counts from 0 in each shard."""
-    added = [StructField("bucket", LongType()), StructField("place", IntegerType()), StructField("shard", IntegerType())]
-    rows = spark.read.schema(StructType([*columns, *added])).parquet(path)
+def _written(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    return spark.read.schema(StructType([StructField("record", columns), StructField("bucket", LongType()), StructField("place", IntegerType()),
+                                         StructField("shard", IntegerType())])).parquet(path)
+
+
+def _with_slots(rows: DataFrame, written: DataFrame) -> DataFrame:
+    """``rows`` with their ``slot``, which counts from 0 in each shard, instead of ``bucket`` and ``place``."""
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    starts = (written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
               .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot")))
     return rows.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("first_slot") + F.col("place")).drop(
         "first_slot", "bucket", "place")
 
 
+def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The rows written to ``path``, which had these ``columns``: each as a ``record``, with its ``shard`` and ``slot``."""
+    written = _written(spark, path, columns)
+    return _with_slots(written, written)
+
+
 def shard_report(docs: DataFrame) -> DataFrame:
     """Writes ``docs`` in shards and reports for each record, as read back, its size,
     checksum, shard and slot, and the shard that it would have among one more."""
     path = new_folder(docs.sparkSession, "shards")
     write_shards(docs, path)
-    return read_shards(docs.sparkSession, path, docs.schema).select(
+    written = _written(docs.sparkSession, path, docs.schema)
+    # Texts are measured where they are read, so only short rows are joined.
+    measured = written.select("record.*", F.struct("shard", "bucket", "place").alias("at")).select(
         "doc_id", record_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("key").alias("law"), F.col("shard").cast("int"), "slot",
-        shard_of("doc_id", N_SHARDS + 1).cast("int").alias("grown_shard"))
+        shard_of("doc_id", N_SHARDS + 1).cast("int").alias("grown_shard"), "at.*")
+    return _with_slots(measured, written).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -15,6 +15,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermarts.llm import (byte_bpe, decontaminate, host_rules, line_dedup, near_duplicates, repeated_passages, shards, token_counts,
@@ -178,6 +179,15 @@ def test_shards(docs, none, texts):
         slots[row.shard].append(row.slot)
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
     assert shards.shard_report(none).count() == 0
+    again = by_id(shards.shard_report(docs.repartition(7, "text")))
+    assert {k: row.slot for k, row in again.items()} == {k: row.slot for k, row in rows.items()}
+
+
+def test_shards_keep_columns_of_any_name(spark, docs, tmp_path):
+    named = docs.withColumn("shard", F.col("doc_id")).withColumn("bucket", F.lit("b"))
+    shards.write_shards(named, f"{tmp_path}/shards", 3)
+    back = shards.read_shards(spark, f"{tmp_path}/shards", named.schema).select("record.*")
+    assert back.columns == named.columns and sorted(map(str, back.collect())) == sorted(map(str, named.collect()))
 
 
 def test_repeated_passages(docs, none, texts):

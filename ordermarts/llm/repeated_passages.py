@@ -195,8 +195,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
         return rows
 
-    joined = docs.select("doc_id", utf8()).join(runs, F.col("doc_id") == F.col("run_doc"), "left").select("doc_id", "text", "runs")
-    return map_rows(joined, start, "doc_id long, n_bytes long, kept binary, n_spans long")
+    texts = docs.select("doc_id", utf8())
+    # The same filter as in the search for places, so that Spark shuffles the texts only once.
+    joined = texts.where("doc_id is not null").join(runs, F.col("doc_id") == F.col("run_doc"), "left").select("doc_id", "text", "runs")
+    without_id = texts.where("doc_id is null").withColumn("runs", F.lit(None).cast(joined.schema["runs"].dataType))
+    return map_rows(joined.unionAll(without_id), start, "doc_id long, n_bytes long, kept binary, n_spans long")
 
 
 def passage_digests(cleaned: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
+from functools import cache
 from hashlib import sha256
 from itertools import chain, islice
 from os.path import commonprefix
@@ -24,11 +25,12 @@ from os.path import commonprefix
 import regex
 from pyspark.sql import DataFrame
 
+from ordermarts.llm.merges import Merges
 from ordermarts.llm.texts import map_rows, utf8
 
 #: How the vocabularies in rank files expect texts to be split before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Beyond these counts, a task forgets the newer half of what it has remembered.
+#: Beyond these counts, a worker forgets the newer half of what it has remembered.
 MAX_STATES, MAX_PIECES = 120_000, 300_000
 
 
@@ -42,7 +44,7 @@ class Transducer:
     """Encodes byte strings by the given ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.begun = {part: part for part in {token[:n] for token in ranks for n in range(1, len(token))}}
         self.tokens = {token: token for token in ranks}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
@@ -59,22 +61,12 @@ class Transducer:
         del self.states[half:]
         self.moves = {at: move for at, move in self.moves.items() if at >> 8 < half and move[0] < half}
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """BPE by its definition: join the pair of lowest rank, the leftmost first."""
-        parts = [text[i:i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def _may_follow(self, before: bytes, token: bytes) -> bool:
         pair = before, token
         if pair not in self.neighbours:
             if len(self.neighbours) >= MAX_PIECES:
                 self.neighbours.clear()
-            self.neighbours[pair] = self.merged(before + token) == [x for x in pair if x]
+            self.neighbours[pair] = self.merges.whole(token) and (not before or self.merges.stay_apart(before, token))
         return self.neighbours[pair]
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -132,6 +124,12 @@ class Codec:
         yield characters.decode(b"", final=True)
 
 
+@cache
+def codec(ranks_path: str) -> Codec:
+    """One codec for each worker process and rank file, so that later tasks know what earlier ones met."""
+    return Codec(read_ranks(ranks_path))
+
+
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the token ids of each text.
 
@@ -139,7 +137,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     rank file has to be readable under the same path on every executor.
     """
     def start():
-        encode = Codec(read_ranks(ranks_path)).encode
+        encode = codec(ranks_path).encode
         return lambda doc_id, text: [(doc_id, encode(text.decode("utf-8", "replace")))]
 
     return map_rows(docs.select("doc_id", utf8()), start, "doc_id long, ids array<int>")
@@ -148,7 +146,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the text of each list of ``ids``; null ids give an empty text."""
     def start():
-        decode = Codec(read_ranks(ranks_path)).decode
+        decode = codec(ranks_path).decode
         return lambda doc_id, ids: [(doc_id, "".join(decode(ids or ())))]
 
     return map_rows(tokens.select("doc_id", "ids"), start, "doc_id long, text string")
@@ -157,7 +155,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encodes each text, decodes the ids again and returns digests of both."""
     def start():
-        both = Codec(read_ranks(ranks_path))
+        both = codec(ranks_path)
         names = {rank: str(rank) for rank in both.tokens}
 
         def digests(doc_id, text):
@@ -176,7 +174,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them."""
     def start():
-        both = Codec(read_ranks(ranks_path))
+        both = codec(ranks_path)
 
         def rows(doc_id, text):
             ids = both.encode(text.decode("utf-8", "replace"))

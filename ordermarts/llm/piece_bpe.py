@@ -23,6 +23,7 @@ from string import punctuation
 import ahocorasick
 from pyspark.sql import DataFrame
 
+from ordermarts.llm.merges import Merges
 from ordermarts.llm.texts import map_rows, utf8
 
 #: Stands for a space within pieces.
@@ -51,14 +52,14 @@ class PieceModel:
                 rules.precompiled_charsmap or rules.remove_extra_whitespaces):
             raise ValueError("need a merge-type model with byte pieces and without text normalization")
         self.prefix = MARK if rules.add_dummy_prefix else ""
-        self.score: dict[str, float] = {}
+        order: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.bytes_of: list[bytes] = []
         self.byte_ids = [0] * 256
         for i, piece in enumerate(model.pieces):
             surface = b""
             if piece.type == kinds.NORMAL:
-                self.ids[piece.piece], self.score[piece.piece] = i, piece.score
+                self.ids[piece.piece], order[piece.piece] = i, -piece.score
                 surface = piece.piece.replace(MARK, " ").encode()
             elif piece.type == kinds.BYTE:
                 value = int(piece.piece[3:5], 16)
@@ -68,11 +69,10 @@ class PieceModel:
             elif piece.type != kinds.CONTROL:
                 raise ValueError(f"pieces like {piece.piece} are not supported")
             self.bytes_of.append(surface)
-        self.halves = {piece: self._halves(piece) for piece in self.ids if len(piece) > 1}
+        self.merges = Merges(order)
         self.matches = ahocorasick.Automaton()
-        for piece in self.ids:
-            if len(piece) == 1 or self.halves[piece]:
-                self.matches.add_word(piece, (piece, len(piece)))
+        for piece in filter(self.merges.whole, self.ids):
+            self.matches.add_word(piece, (piece, len(piece)))
         self.matches.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
@@ -89,41 +89,6 @@ class PieceModel:
         marks = re.escape("".join(sorted(apart)))
         return re.compile(f"{MARK}*(?:[^{MARK}{marks}]+|[{marks}]+)|{MARK}+").findall
 
-    def _halves(self, piece: str) -> tuple[str, str] | None:
-        """The two parts that are merged last when the piece is encoded alone; None if
-        its merges never arrive at the whole piece."""
-        parts = list(piece)
-        while len(parts) > 1:
-            joined = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
-            if not joined:
-                return None
-            _, i = min(joined)
-            if len(parts) == 2:
-                return parts[0], parts[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return None
-
-    def _fit(self, left: str, right: str) -> bool:
-        """Whether the text ``left + right`` is encoded as these two pieces.
-
-        Goes back in time through the merges at their common border. If the two parts
-        beside it could have been merged before either got its next partner, they were.
-        """
-        next_merge = (float("inf"), 0)
-        score = self.score
-        while True:
-            across = score.get(left + right)
-            if across is not None and (-across, 1) < next_merge:
-                return False
-            made_left = (-score[left], 0) if len(left) > 1 else None
-            made_right = (-score[right], 2) if len(right) > 1 else None
-            if made_left is None and made_right is None:
-                return True
-            if made_right is None or (made_left is not None and made_left > made_right):
-                next_merge, left = made_left, self.halves[left][1]
-            else:
-                next_merge, right = made_right, self.halves[right][0]
-
     def _encode_word(self, text: str) -> tuple[int, ...]:
         last = [""] * (len(text) + 1)
         fits = self.fits
@@ -136,7 +101,7 @@ class PieceModel:
                 if pair not in fits:
                     if len(fits) > MAX_WORDS:
                         self.fits = fits = dict(islice(fits.items(), MAX_WORDS // 2))
-                    fits[pair] = self._fit(before, piece)
+                    fits[pair] = self.merges.stay_apart(before, piece)
                 if not fits[pair]:
                     continue
             last[end] = piece

@@ -140,6 +140,7 @@ class Shard:
         spelled = sorted((i, word, lang) for lang, ids in self.ids.items() for word, i in ids.items() if i)
         self.spelling = pa.array([None, *(word for _, word, _ in spelled)], pa.binary()).cast(pa.string())
         self.langs = pa.array([None, *(lang for _, _, lang in spelled)], pa.string())
+        del self.ids, self.parts
         self.hashes = np.array([0, *(crc32(word, crc32(lang.encode() + b" ")) >> 1 for _, word, lang in spelled)], np.int64)
 
 
@@ -162,12 +163,12 @@ def _sliced(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(hashes: np.ndarray) -> np.ndarray:
-    """A key for each row of words' hashes."""
+    """A key of 40 bits for each row of words' hashes. Phrases that share one only let a rare phrase pass."""
     key = hashes[:, 0]
     for column in hashes.T[1:]:
         key = (key * 0x9E3779B1 + column) & (2 ** 62 - 1)
         key ^= key >> 29
-    return key
+    return key & (2 ** 40 - 1)
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -124,8 +124,13 @@ class WordEncoder:
             mark = self.marks.get(text[-1:], b"")
             letters = text[:-1] if mark else text
             if letters.isalpha() and (letters.isascii() or max(letters) <= "\xff"):
-                letters = letters.lower() if letters.isascii() else letters.lower().translate(self.spelling)
-                self.known[word] = b"".join([self.spelled_ids[token.id] for token in self.model.tokenize(letters)]) + mark
+                # Words at the start or end of a sentence are mostly known without capital and mark.
+                letters = letters.lower()
+                plain = letters.encode()
+                if plain not in self.known:
+                    spelled = letters if letters.isascii() else letters.translate(self.spelling)
+                    self.known[plain] = b"".join([self.spelled_ids[token.id] for token in self.model.tokenize(spelled)])
+                self.known[word] = self.known[plain] + mark
             else:
                 others.append((word, text))
         if others:
@@ -148,7 +153,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-_SEGMENT = "segment long, doc_ids array<long>, n_tokens array<long>, n_ids long, packed binary"
+_SEGMENT = "before long, doc_ids array<long>, n_tokens array<long>, n_ids long, packed binary"
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
@@ -161,11 +166,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def run(batches):
         encode, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        segment, doc_ids, texts, size = 0, [], [], 0
+        before, doc_ids, texts, size = 0, [], [], 0
 
         def row():
             return pa.RecordBatch.from_arrays(
-                [pa.array([segment]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(t) // 4 for t in texts]]),
+                [pa.array([before]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(t) // 4 for t in texts]]),
                  pa.array([size // 4]), pa.array([pack(np.frombuffer(b"".join(texts), "<u4"))], pa.binary())], names)
 
         for batch in batches:
@@ -175,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 size += len(texts[-1])
                 if size >= 4 * SEGMENT_IDS:
                     yield row()
-                    segment, doc_ids, texts, size = segment + 1, [], [], 0
+                    before, doc_ids, texts, size = before + size // 4, [], [], 0
         if texts:
             yield row()
 
@@ -190,10 +195,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("ids")).select(
         "part", F.coalesce(F.sum("ids").over(by_part), F.lit(0)).alias("part_start"))
-    earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "segment", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("segment_start"))
-    placed = (segments.join(starts, ["part", "segment"]).join(parts, "part")
-              .select((F.col("part_start") + F.col("segment_start")).alias("start"), "doc_ids", "n_tokens", "packed"))
+    placed = segments.join(parts, "part").select((F.col("part_start") + F.col("before")).alias("start"), "doc_ids", "n_tokens", "packed")
 
     def start():
         def rows(first, doc_ids, sizes, packed):

@@ -17,7 +17,7 @@ from ordermarts.functions.calendar import Calendar, dim_date as build_dim_date
 from ordermarts.operators import quality
 from ordermarts.operators.surrogate_key import with_surrogate_key
 from ordermarts.plans import customer, enrich, fulfillment, revenue, rollups, sketches, supplier
-from ordermarts.plans import churn, reconciliation, refresh
+from ordermarts.plans import churn, reconciliation, refresh, trends
 from ordermarts.plans.declared_checks import SOURCE_CHECKS
 from ordermarts.plans.models import LAYERS
 from ordermarts.plans.publish import describe_published, publish_table
@@ -349,6 +349,36 @@ def build_order_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_layer(spark, base_dir, ["fact_order_fulfillment", "fact_order_summary"])
 
 
+# --- trends and comparisons -------------------------------------------------------
+
+def monthly_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.monthly_revenue_trend(load_staging(spark, base_dir))
+
+
+def supplier_delivery_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.supplier_delivery_scorecard(load_staging(spark, base_dir).lineitem)
+
+
+def sourcing_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.sourcing_savings(load_staging(spark, base_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.customer_cohort_retention(load_staging(spark, base_dir))
+
+
+def customer_acquisition_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.customer_acquisition_roi(load_staging(spark, base_dir), read_source(spark, base_dir, "acquisition_spend"))
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.revenue_change_drivers(load_staging(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.products_bought_together(load_staging(spark, base_dir))
+
+
 # --- sketches ----------------------------------------------------------------------
 
 def approx_unique_customers_per_part(spark: SparkSession, base_dir: str) -> DataFrame:

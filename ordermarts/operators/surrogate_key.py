@@ -38,9 +38,20 @@ _OFFSET = "_key_offset"
 _POSITION_BITS = 33
 
 
-def _orderable(df: DataFrame) -> list[str]:
-    unorderable = (T.MapType, T.BinaryType)
-    return [f.name for f in df.schema.fields if not isinstance(f.dataType, unorderable)]
+def _holds_map(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _holds_map(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return any(_holds_map(f.dataType) for f in data_type.fields)
+    return isinstance(data_type, T.MapType)
+
+
+def _tie_breakers(df: DataFrame, keys: set[str]) -> list[Column]:
+    """Sort orders over all columns but ``keys``. Maps have no order of their own and go by
+    their JSON text. No column may be missing: Spark would prune it where rows are only
+    counted, and shuffle these rows a second time, into other ranges."""
+    return [(F.to_json(F.struct(F.col(f.name))) if _holds_map(f.dataType) else F.col(f.name)).asc_nulls_first()
+            for f in df.schema.fields if f.name not in keys]
 
 
 def spread_copies(df: DataFrame, tasks: int, chunk: int = COPY_CHUNK) -> DataFrame:
@@ -81,8 +92,7 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: st
     # Names sort ascending with NULLs first; Columns may carry their own order.
     keys = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in order_by]
     key_names = {k for k in order_by if isinstance(k, str)}
-    tie_breakers = [F.col(c).asc_nulls_first() for c in _orderable(source) if c not in key_names]
-    sort_cols = keys + tie_breakers
+    sort_cols = keys + _tie_breakers(source, key_names)
 
     # The range id is taken before the in-range sort, which never moves rows
     # between partitions, so counting rows per range needs no sort.

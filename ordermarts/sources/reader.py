@@ -99,6 +99,17 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES = tuple(SOURCE_SCHEMAS)
 
+# Bookings beside the eight order-management sources; only the acquisition report reads them.
+BOOKING_SCHEMAS: dict[str, T.StructType] = {
+    "acquisition_spend": T.StructType([
+        T.StructField("as_spendkey", KEY),
+        T.StructField("as_segment", T.StringType()),
+        T.StructField("as_spenddate", T.DateType()),
+        T.StructField("as_channel", T.StringType()),
+        T.StructField("as_amount", MONEY),
+    ]),
+}
+
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "") -> DataFrame:
     """Select the declared columns in order, cast to their declared types."""
@@ -121,9 +132,10 @@ def read_source(spark: SparkSession, base_dir: str, name: str, infer: bool = Fal
     filters and column pruning reach the Parquet scan. Files whose physical types differ from the
     declared ones can be read with ``infer=True``, which casts after reading.
     """
-    if name not in SOURCE_SCHEMAS:
-        raise KeyError(f"unknown source {name!r}; expected one of {SOURCE_NAMES}")
-    schema = SOURCE_SCHEMAS[name]
+    schemas = SOURCE_SCHEMAS | BOOKING_SCHEMAS
+    if name not in schemas:
+        raise KeyError(f"unknown source {name!r}; expected one of {tuple(schemas)}")
+    schema = schemas[name]
     found = conform(spark.read.parquet(source_path(base_dir, name)), schema, name)
     if infer:
         return found

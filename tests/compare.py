@@ -8,14 +8,14 @@ from decimal import Decimal
 
 import duckdb
 
-from ordermarts.sources.reader import SOURCE_NAMES, source_path
+from ordermarts.sources.reader import BOOKING_SCHEMAS, SOURCE_NAMES, source_path
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
     """A fresh in-process database with the sources as views under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_NAMES:
+    for name in (*SOURCE_NAMES, *BOOKING_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_path(base_dir, name)}')")
     return con
 

@@ -128,3 +128,12 @@ def test_fact_plans_stay_distributed(spark, sf0001, name):
 def test_scans_are_pruned(spark, sf0001):
     plan = jobs.order_line_rollup(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "l_comment" not in plan and "o_comment" not in plan
+
+
+def test_keys_with_binary_and_map_columns(spark):
+    rows = spark.range(20_000).select(
+        (F.col("id") % 7).alias("k"), F.sha2(F.col("id").cast("string"), 256).cast("binary").alias("payload"),
+        F.create_map(F.lit("a"), F.col("id") % 50).alias("labels"))
+    keys = with_surrogate_key(rows.repartition(5), ["k"], "key").select("key", "k").orderBy("key").collect()
+    assert [row.key for row in keys] == list(range(1, 20_001))
+    assert [row.k for row in keys] == sorted(row.k for row in keys)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import uuid
 from decimal import Decimal
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from ordermarts.sources.reader import SOURCE_SCHEMAS
 from ordermarts.sources.staging import staging_from_sources
 from ordermarts.plans import revenue
+from ordermarts.streaming.history import OrderLineHistory
 from ordermarts.streaming.incremental import IncrementalLinePricing
 from ordermarts.streaming.order_rollup import order_rollup_table, order_totals, start_order_rollup_upsert
 from ordermarts.streaming.ship_revenue import (daily_ship_revenue, daily_ship_revenue_table,
@@ -143,3 +145,49 @@ def test_incremental_equals_full_rebuild(spark, scratch_dir, tiny):
     table.run(stg, late)
     full = revenue.fact_line_pricing_analysis(stg)
     assert _rows(table.read()) == _rows(full.select(table.read().columns))
+
+
+def test_compaction_between_batches(spark, folder):
+    landing = os.path.join(folder, "landing")
+    target, checkpoint = os.path.join(folder, "target"), os.path.join(folder, "checkpoint")
+    for i, batch in enumerate(BATCHES * 2):
+        _write_lines(os.path.join(landing, f"b{i}.parquet"), batch)
+        start_order_rollup_upsert(spark, landing, target, checkpoint).awaitTermination()
+        KeyedTable(spark, target, ["order_key"], order_rollup_table(spark, target).schema).compact()
+    assert len(os.listdir(os.path.join(target, "snapshots"))) == 5
+    expected = order_totals(spark.read.schema(SOURCE_SCHEMAS["order_lines"]).parquet(landing))
+    table = order_rollup_table(spark, target)
+    assert _rows(table) == _rows(expected.select(table.columns))
+
+
+def _history(rows) -> list[tuple]:
+    """Versions by the definition, from all rows at once."""
+    out, lines = [], {}
+    for row in rows:
+        values = (row[1], row[2], *row[4:8], row[10])
+        sightings = lines.setdefault((row[0], row[3]), {})
+        sightings[row[-1]] = max(values, sightings.get(row[-1], values))
+    for key, sightings in lines.items():
+        versions = []
+        for at, values in sorted(sightings.items()):
+            if not versions or versions[-1][1] != values:
+                versions.append((at.replace(tzinfo=None), values))
+        ends = [at for at, _ in versions[1:]] + [None]
+        out += [(*key, k, *values, at, end, end is None) for k, ((at, values), end) in enumerate(zip(versions, ends), 1)]
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("order", ["by time", "shuffled"])
+def test_history_is_the_same_for_any_split_into_loads(spark, folder, order):
+    """Made-up lines that change, return to old values, repeat and share load times."""
+    rng, rows = random.Random(8), []
+    for _ in range(200):
+        at = dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(days=rng.randrange(30))
+        rows.append(_line(rng.randrange(8), rng.randrange(1, 3), rng.randrange(1, 3), 1, "10.00", rng.choice(["0.00", "0.10"]), "N", dt.date(2024, 1, 1), at))
+    rows.sort(key=lambda row: row[-1]) if order == "by time" else rng.shuffle(rows)
+    history = OrderLineHistory(spark, os.path.join(folder, "history"))
+    for i, (first, last) in enumerate([(0, 40), (40, 45), (30, 120), (120, 200), (0, 200)]):
+        history.load(spark.createDataFrame(rows[first:last], SOURCE_SCHEMAS["order_lines"]))
+        if i == 2:
+            history.compact()
+    assert _rows(history.read()) == _history(rows)

@@ -17,7 +17,7 @@ from ordermarts.functions.calendar import Calendar, dim_date as build_dim_date
 from ordermarts.operators import quality
 from ordermarts.operators.surrogate_key import with_surrogate_key
 from ordermarts.plans import customer, enrich, fulfillment, revenue, rollups, sketches, supplier
-from ordermarts.plans import churn, reconciliation, refresh, trends
+from ordermarts.plans import churn, reconciliation, refresh, repair, trends
 from ordermarts.plans.declared_checks import SOURCE_CHECKS
 from ordermarts.plans.models import LAYERS
 from ordermarts.plans.publish import describe_published, publish_table
@@ -319,6 +319,11 @@ def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_daily_refresh(spark, base_dir)
 
 
+def repair_sources_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set defective source rows aside, rebuild all tables from the rest and report the rows set aside."""
+    return repair.repair_and_refresh(spark, load_sources(spark, base_dir))[0]
+
+
 def build_staging_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_layer(spark, base_dir, LAYERS[0][1])
 

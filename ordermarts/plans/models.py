@@ -33,11 +33,12 @@ class Model:
 class Inputs:
     """Resolves model inputs by name: built lazily, or read from the catalog."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, published: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, published: bool = False,
+                 sources: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.published = published
-        self._sources: dict[str, DataFrame] | None = None
+        self._sources = sources
         self._cache: dict[str, DataFrame] = {}
 
     def sources(self) -> dict[str, DataFrame]:

@@ -1,9 +1,11 @@
 """Publishing built tables into layer schemas of the session catalog.
 
 Each publish writes the rows to a new version folder under the schema's
-location and only then points the catalog table at it, so readers see the
-old table or the new one, never a half-written folder. A stopped run leaves
-at most an unreferenced version folder behind, which no table points to.
+location. The published name is a view of one version; pointing it at the next is a
+single catalog step that changes rows and columns together. So readers
+always find the old table or the new one, also where columns change, and never a
+half-written folder. A stopped run leaves at most an unreferenced version folder
+behind, which no view points to.
 
 Table and column descriptions are stored in the catalog as comments.
 """
@@ -60,8 +62,8 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | N
                   version: str | None = None, describe_all: bool = False) -> Published:
     """Write ``df`` as ``<LAYER>.<table>``, replacing the previous table whole.
 
-    The rows land in ``<schema location>/<table>/v=<version>``; the catalog
-    entry then moves to that folder in one metadata step. Row counts come
+    The rows land in ``<schema location>/<table>/v=<version>``; the view of that
+    name then moves to this folder in one step. Row counts come
     from the write itself (an observed metric), not from a second scan.
     Columns without a given description get none, unless ``describe_all``
     asks for one made from the column name.
@@ -87,33 +89,21 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | N
     rows = int(obs.get["rows"])
 
     full = f"{_quote(schema)}.{_quote(table)}"
-    columns_ddl = ", ".join(
-        f"{_quote(f.name)} {f.dataType.simpleString()}"
-        + (f" COMMENT {_sql_string(f.metadata['comment'])}" if "comment" in f.metadata else "")
-        for f in fields)
-    comment_ddl = f" COMMENT {_sql_string(table_comment)}" if table_comment else ""
-    existing = None
-    if spark.catalog.tableExists(f"{_quote(schema)}.{_quote(table)}"):
-        existing = spark.table(full).schema
-    same_shape = existing is not None and [
-        (f.name, f.dataType) for f in existing.fields] == [(f.name, f.dataType) for f in fields]
-    if same_shape:
-        # Atomic for readers: one catalog update moves the table to the new rows.
-        spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_string(location)}")
-        if table_comment:
-            spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('comment' = {_sql_string(table_comment)})")
-        else:
-            spark.sql(f"ALTER TABLE {full} UNSET TBLPROPERTIES IF EXISTS ('comment')")
-        for f, old in zip(fields, existing.fields):
-            comment = f.metadata.get("comment", "")
-            if comment != old.metadata.get("comment", ""):
-                spark.sql(f"ALTER TABLE {full} ALTER COLUMN {_quote(f.name)} COMMENT {_sql_string(comment)}")
-        spark.catalog.refreshTable(full)
+    names = ", ".join(_quote(f.name) for f in fields)
+    version_rows = f"SELECT {names} FROM parquet.{_quote(location)}"
+    found = spark.catalog.getTable(full).tableType if spark.catalog.tableExists(full) else None
+    if found == "VIEW":
+        # One catalog step for readers. Column comments come with the stored files.
+        spark.sql(f"ALTER VIEW {full} AS {version_rows}")
     else:
-        # A new table, or a changed column set: the definition itself changes.
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE {full} ({columns_ddl}) USING parquet "
-                  f"LOCATION {_sql_string(location)}{comment_ddl}")
+        if found:
+            # Published as a table of its own by an earlier release.
+            spark.sql(f"DROP TABLE {full}")
+        spark.sql(f"CREATE VIEW {full} AS {version_rows}")
+    if table_comment:
+        spark.sql(f"ALTER VIEW {full} SET TBLPROPERTIES ('comment' = {_sql_string(table_comment)})")
+    else:
+        spark.sql(f"ALTER VIEW {full} UNSET TBLPROPERTIES IF EXISTS ('comment')")
     return Published(schema, table, location, rows)
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
+from pyspark.sql import functions as F
 
 from ordermarts import jobs
 from ordermarts.plans.models import LAYERS
 from ordermarts.plans.publish import describe_published, publish_table
-from ordermarts.plans.refresh import run_refresh, status_frame
+from ordermarts.plans.refresh import refresh_marts, run_refresh, status_frame
+from ordermarts.plans.repair import repair_and_refresh, split_sources
+from ordermarts.sources.reader import load_sources
 
 ALL_MODELS = [m for _, names in LAYERS for m in names]
 
@@ -112,3 +117,55 @@ def test_rerun_after_stop_matches_uninterrupted_run(spark, tiny):
     assert rerun == clean
     for r in rerun:
         assert sorted(map(tuple, spark.table(f"{r.layer}.{r.model}").collect())) == expected[r.model]
+
+
+def test_readers_always_find_a_table_whose_columns_change(spark):
+    publish_table(spark, spark.range(3), "changing", "staging")
+    stop, problems, seen = threading.Event(), [], set()
+
+    def poll():
+        while not stop.is_set():
+            try:
+                table = spark.table("STAGING.changing")
+                seen.add((len(table.columns), table.count()))
+            except Exception as error:
+                problems.append(error)
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for n in range(4, 10):
+        columns = [F.lit(k).alias(f"c{k}") for k in range(n)]
+        publish_table(spark, spark.range(n).select("id", *columns), "changing", "staging", column_comments={"c0": "zero"})
+    stop.set()
+    reader.join()
+    assert not problems and seen <= {(1, 3), *((n + 1, n) for n in range(4, 10))}
+    assert describe_published(spark, "STAGING", "changing").where("column_comment = 'zero'").count() == 1
+
+
+def test_repaired_sources_build_every_table(spark, sf0001):
+    sources = load_sources(spark, sf0001)
+    report, statuses = repair_and_refresh(spark, sources)
+    assert [s.model for s in statuses] == ALL_MODELS and {s.status for s in statuses} == {"success"}
+    kept, _ = split_sources(sources)
+    lost = {r.source_table: r.n for r in report.groupBy("source_table").agg(F.sum("rows_set_aside").alias("n")).collect()}
+    assert all(sources[name].count() == kept[name].count() + lost.get(name, 0) for name in sources) and lost["order_lines"] > 0
+    assert all(rows.count() == 0 for rows in split_sources(kept)[1].values())
+
+
+def test_marts_are_built_side_by_side(spark, tiny):
+    """Each mart waits for the other three before its first table: they have to overlap."""
+    together, tries = threading.Barrier(4, timeout=120), []
+
+    def before(model, attempt):
+        tries.append((model, attempt))
+        if attempt == 1 and model in ("fact_line_pricing_analysis", "fact_customer_orders", "fact_supplier_performance", "fact_order_fulfillment"):
+            together.wait()
+        if model == "fact_supplier_summary" or (model == "fact_order_summary" and attempt == 1):
+            raise RuntimeError("made up for this test")
+
+    rows = {r.model: r for r in refresh_marts(spark, tiny, before).collect()}
+    assert len(rows) == 11 and len(tries) == 11 + 4
+    assert {m: (r.attempts, r.status) for m, r in rows.items() if r.attempts > 1} == {
+        "fact_supplier_performance": (2, "success"), "fact_supplier_summary": (2, "failed"),
+        "fact_order_fulfillment": (2, "success"), "fact_order_summary": (2, "success")}
+    assert rows["fact_supplier_summary"].row_count is None and rows["fact_order_lines"].status == "success"

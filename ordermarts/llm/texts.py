@@ -24,6 +24,12 @@ def utf8(column: str = "text"):
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def release_memory() -> None:
+    """Gives memory of past batches back to the machine. Workers outlive their tasks, and
+    what they hold is missing in the next stage."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: str | StructType) -> DataFrame:
     """Each row of ``df`` becomes the rows that a function yields for its values.
 
@@ -42,6 +48,7 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]],
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(v, f.type) for v, f in zip(zip(*out), types)], schema=types)
+        release_memory()
 
     return df.mapInArrow(run, struct)
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermarts.llm.texts import utf8
+from ordermarts.llm.texts import release_memory, utf8
 
 #: Labelled documents of each class that training uses at most.
 MAX_TRAINING_DOCS = 1500
@@ -248,6 +248,7 @@ def scored(docs: DataFrame, machine: ToxicWords) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, batch.column(1)))], ["doc_id", "score"])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
@@ -265,5 +266,6 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(_scores(shared.value, batch.column(at)) < THRESHOLD))
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)

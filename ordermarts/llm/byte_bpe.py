@@ -172,9 +172,13 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them."""
+    """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them.
+
+    Each task has a codec of its own, which goes with it: other steps of a pipeline
+    use the same workers and need the memory.
+    """
     def start():
-        both = codec(ranks_path)
+        both = Codec(read_ranks(ranks_path))
 
         def rows(doc_id, text):
             ids = both.encode(text.decode("utf-8", "replace"))

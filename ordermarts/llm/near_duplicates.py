@@ -116,9 +116,10 @@ def _rarer_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     read = members.join(texts, F.col("member") == F.col("doc_id")).select("member", "component", "text")
     sets = stored(map_rows(read, start, "member long, component long, size long, shingles array<long>"), "shingles")
     held = sets.select("member", "component", "size", F.explode("shingles").alias("shingle"))
-    common = stored(held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.mode("component").alias("most")).where("low != high").drop("low", "high"), "common-shingles")
+    # Counted by component first, so that a shingle of very many components needs little memory.
+    common = stored(held.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("holders"), F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("most"))
+        .where("components > 1").drop("components"), "common-shingles")
     ordered = held.join(common, "shingle").groupBy("member", "component", "size").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle", "most"))).alias("shared"))
     placed = ordered.where(100 * F.size("shared") >= PERCENT * F.col("size")).select(

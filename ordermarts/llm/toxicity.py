@@ -36,7 +36,7 @@ _CODES = 40
 _STEPS = ((1, 1), (1, 2), (2, 1), (1, 3), (3, 1), (2, 2))
 _DISCOUNT = 0.6
 _ROUNDS = 6
-PENALTY = 1e-3
+PENALTY = 1e-4
 HARMLESS_COST = 10
 _SLOPE = 6.0
 MIN_MARGIN = 0.5
@@ -113,7 +113,7 @@ def _kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
     return out
 
 
-def _fitted(features: np.ndarray, labels: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
+def _fitted(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, both classes of equal
     weight; each step solves for the examples inside the margin."""
     weight = np.where(labels > 0, 1 / max((labels > 0).sum(), 1), 1 / max((labels < 0).sum(), 1))
@@ -143,7 +143,7 @@ class ToxicWords:
         return odds / (1 + odds)
 
 
-def trained(toxic: list[bytes], clean: list[bytes]) -> ToxicWords:
+def trained(toxic: list[bytes], clean: list[bytes], penalty: float = PENALTY, min_margin: float = MIN_MARGIN) -> ToxicWords:
     """Learns from texts of both classes; without toxic words to learn every score is low.
 
     A third of the texts is kept back to set the margin from which a word is toxic.
@@ -175,9 +175,9 @@ def trained(toxic: list[bytes], clean: list[bytes]) -> ToxicWords:
     for _ in range(_ROUNDS):
         positive, negative = sorted(set(culprits)), sorted(set(harmless))
         features = _kernel(positive + negative, landmarks) @ root
-        weights = ((root @ _fitted(features, np.repeat([1.0, -1.0], [len(positive), len(negative)]))) @ landmarks).astype(np.float32)
+        weights = ((root @ _fitted(features, np.repeat([1.0, -1.0], [len(positive), len(negative)]), penalty)) @ landmarks).astype(np.float32)
         worst = [_worst(texts, weights) for texts in learning]
-        culprits = [word for margin, word in worst[0] if margin > MIN_MARGIN] or culprits
+        culprits = [word for margin, word in worst[0] if margin > min_margin] or culprits
         harmless = harmless + [word for _, word in worst[1]]
     high, low = (np.array([margin for margin, _ in _worst(texts[::3], weights)] or [0.0]) for texts in (toxic_words, clean_words))
     return ToxicWords(weights, _best_cut(low, high))

@@ -319,6 +319,11 @@ def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_daily_refresh(spark, base_dir)
 
 
+def publish_described_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all tables with written descriptions and return these as a catalog."""
+    return refresh.publish_described_tables(spark, base_dir)
+
+
 def repair_sources_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set defective source rows aside, rebuild all tables from the rest and report the rows set aside."""
     return repair.repair_and_refresh(spark, load_sources(spark, base_dir))[0]

@@ -110,80 +110,80 @@ ORDER = "ORDER_PERFORMANCE_MART"
 
 _MODELS = [
     Model("stg_customers", STAGING, ("customers",), _staged("stg_customers"),
-          "Customers with conformed column names; rows unchanged."),
+          "One row per customer as delivered by the source, with this library's column names; base of all customer tables."),
     Model("stg_orders", STAGING, ("order_headers",), _staged("stg_orders"),
-          "Order headers with conformed column names; rows unchanged."),
+          "One row per order header as delivered by the source, with this library's column names; base of all order tables."),
     Model("stg_lineitem", STAGING, ("order_lines",), _staged("stg_lineitem"),
-          "Order lines with conformed column names; every row kept, repeats included."),
+          "One row per delivered order line, repeats included, with this library's column names; base of all revenue figures."),
     Model("stg_part", STAGING, ("parts",), _staged("stg_part"),
-          "Parts with conformed column names; rows unchanged."),
+          "One row per part as delivered by the source, with this library's column names; base of the product dimension."),
     Model("stg_partsupp", STAGING, ("partsupp",), _staged("stg_partsupp"),
-          "Supply offers with conformed column names; rows unchanged."),
+          "One row per offer of a part by a supplier, with this library's column names; gives costs and stock."),
     Model("stg_supplier", STAGING, ("suppliers",), _staged("stg_supplier"),
-          "Suppliers with conformed column names; rows unchanged."),
+          "One row per supplier as delivered by the source, with this library's column names; base of all supplier tables."),
     Model("stg_nation", STAGING, ("nations",), _staged("stg_nation"),
-          "Nations with conformed column names."),
+          "One row per nation as delivered by the source; links customers and suppliers to regions."),
     Model("stg_region", STAGING, ("regions",), _staged("stg_region"),
-          "Regions with conformed column names."),
+          "One row per world region as delivered by the source; names the regions of nations."),
     Model("int_customer_geo", INTERMEDIATE, ("stg_customers", "stg_nation", "stg_region"),
           lambda i: enrich.int_customer_geo(i.staging()),
-          "Customers with nation, region and lower-cased segment code."),
+          "One row per customer with nation and region; gives the marts each customer's place and industry."),
     Model("int_lineitem_orders", INTERMEDIATE, ("stg_lineitem", "stg_orders"),
           lambda i: enrich.int_lineitem_orders(i.staging()),
-          "Order lines joined to their order header; lines without an order dropped."),
+          "One row per order line that has an order header, with that header; lets line figures be read by order."),
     Model("int_product_supplier_cost", INTERMEDIATE, ("stg_part", "stg_partsupp", "stg_supplier"),
           lambda i: enrich.int_product_supplier_cost(i.staging()),
-          "Cost catalogue: every offer with part attributes and supplier details."),
+          "One row per supply offer with its part and supplier; the catalogue from which costs are taken."),
     Model("dim_customers", DIMENSIONS, ("int_customer_geo",),
           lambda i: enrich.dim_customers(i.table("int_customer_geo")),
-          "Customer dimension with geography and market segment."),
+          "One row per customer with place and industry, to group and filter facts by customer."),
     Model("dim_product", DIMENSIONS, ("stg_part",), lambda i: enrich.dim_product(i.staging()),
-          "Product dimension: every part with its attributes."),
+          "One row per part with its attributes, to group and filter facts by product."),
     Model("dim_supplier", DIMENSIONS, ("stg_supplier", "stg_nation", "stg_region"),
           lambda i: enrich.dim_supplier(i.staging()),
-          "Supplier dimension with nation and region."),
+          "One row per supplier with nation and region, to group and filter facts by supplier."),
     Model("dim_geo", DIMENSIONS, ("stg_nation", "stg_region"), lambda i: enrich.dim_geo(i.staging()),
-          "Geography dimension: every nation with its region."),
+          "One row per nation with its region, to group and filter facts by place."),
     Model("dim_date", DIMENSIONS, (), lambda i: dim_date(i.spark),
-          "Calendar dimension: 10,000 days from 1990-01-01 with parts, names and flags."),
+          "One row per day from 1990-01-01 on, with its calendar attributes, to group and filter facts by time."),
     Model("fact_line_pricing_analysis", REVENUE, ("int_lineitem_orders", "int_product_supplier_cost"),
           lambda i: revenue.fact_line_pricing_analysis(i.staging()),
-          "Per priced line: gross, discount, net, tax, supplier cost and margin."),
+          "One row per order line with an order and a supply offer, with revenue, cost and margin; to see what a sale earns."),
     Model("fact_order_lines", REVENUE,
           ("fact_line_pricing_analysis", "int_customer_geo", "dim_supplier", "dim_product", "dim_date"),
           lambda i: revenue.fact_order_lines(i.staging(), Calendar(), _priced(i)),
-          "Sales fact per priced line with geography, product, calendars and unit economics."),
+          "One row per order line with an order and a supply offer, with places, product and dates; the main table for sales reports."),
     Model("fact_pricing_analysis", REVENUE, ("fact_line_pricing_analysis", "dim_product", "int_customer_geo"),
           lambda i: revenue.fact_pricing_analysis(i.staging(), _priced(i)),
-          "Pricing fact per priced line: discount depth, price against list, revenue with tax."),
+          "One row per order line with an order and a supply offer, with discounts and prices against list; to review pricing."),
     Model("fact_shipping_analysis", REVENUE,
           ("fact_line_pricing_analysis", "int_customer_geo", "dim_supplier", "dim_date"),
           lambda i: revenue.fact_shipping_analysis(i.staging(), Calendar(), _priced(i)),
-          "Shipping fact per priced line: trade lane, season crossing, size and profitability."),
+          "One row per order line with an order and a supply offer, with trade lane, season and size; to review shipping."),
     Model("fact_customer_orders", CUSTOMER, ("stg_orders", "stg_lineitem", "int_customer_geo", "dim_date"),
           lambda i: customer.fact_customer_orders(i.staging(), i.table("int_customer_geo"), Calendar()),
-          "Customer order fact: one row per order with line rollup, ratios and classes."),
+          "One row per order with its customer, totals and classes; to study what customers order."),
     Model("fact_customer_summary", CUSTOMER, ("stg_orders", "stg_lineitem", "int_customer_geo", "dim_date"),
           lambda i: customer.fact_customer_summary(i.staging(), i.table("int_customer_geo"), Calendar()),
-          "Customer summary fact: lifetime totals, ratios, tiers and flags per ordering customer."),
+          "One row per customer with orders, with totals, rates and tiers over all time; to compare customers."),
     Model("customer_lifetime_value", CUSTOMER, ("fact_customer_orders",), _clv_from_order_fact,
-          "Simple customer lifetime value over a fixed two-year history, with tiers and flags."),
+          "One row per customer with orders, with the revenue expected from them; to decide whom to look after."),
     Model("fact_supplier_performance", SUPPLIER,
           ("stg_lineitem", "stg_orders", "stg_partsupp", "dim_supplier", "dim_product", "dim_date"),
           lambda i: supplier.fact_supplier_performance(i.staging(), i.table("dim_supplier"), Calendar()),
-          "Supplier performance fact per supplied line: margin, markup and stock use."),
+          "One row per order line and matching supply offer, with margin, markup and stock use; to judge single deliveries."),
     Model("fact_supplier_summary", SUPPLIER,
           ("stg_lineitem", "stg_orders", "stg_partsupp", "dim_supplier", "dim_date"),
           lambda i: supplier.fact_supplier_summary(i.staging(), i.table("dim_supplier"), Calendar()),
-          "Supplier summary fact: sales rollup joined to inventory rollup, tiers and flags."),
+          "One row per supplier with sales, with totals, stock, rates and tiers over all time; to compare suppliers."),
     Model("fact_order_fulfillment", ORDER,
           ("stg_lineitem", "stg_orders", "int_customer_geo", "dim_supplier", "dim_product", "dim_date"),
           lambda i: fulfillment.fact_order_fulfillment(i.staging(), i.table("int_customer_geo"),
                                                        i.table("dim_supplier"), Calendar()),
-          "Order fulfilment fact per line: lead times, service classes, lane and ship method."),
+          "One row per order line, also without an order header, with lead times and service classes; to find late deliveries."),
     Model("fact_order_summary", ORDER, ("stg_orders", "stg_lineitem", "int_customer_geo", "dim_date"),
           lambda i: fulfillment.fact_order_summary(i.staging(), i.table("int_customer_geo"), Calendar()),
-          "Order summary fact: line rollup, first/last lead times, classes and flags."),
+          "One row per order with totals, first and last lead times and flags; to follow how whole orders are served."),
 ]
 
 MODELS: dict[str, Model] = {m.name: m for m in _MODELS}

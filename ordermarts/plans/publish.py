@@ -12,7 +12,6 @@ Table and column descriptions are stored in the catalog as comments.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -37,12 +36,6 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def humanize(column: str) -> str:
-    """A readable fallback description from a column name."""
-    words = re.sub(r"_+", " ", column).strip()
-    return words[:1].upper() + words[1:] if words else column
-
-
 @dataclass(frozen=True)
 class Published:
     schema: str
@@ -59,14 +52,13 @@ def ensure_schema(spark: SparkSession, schema: str) -> str:
 def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | None = None,
                   table_comment: str | None = None,
                   column_comments: dict[str, str] | None = None,
-                  version: str | None = None, describe_all: bool = False) -> Published:
+                  version: str | None = None) -> Published:
     """Write ``df`` as ``<LAYER>.<table>``, replacing the previous table whole.
 
     The rows land in ``<schema location>/<table>/v=<version>``; the view of that
     name then moves to this folder in one step. Row counts come
     from the write itself (an observed metric), not from a second scan.
-    Columns without a given description get none, unless ``describe_all``
-    asks for one made from the column name.
+    Columns without a given description get none.
     """
     schema = schema_name(layer, spark)
     root = ensure_schema(spark, schema).rstrip("/")
@@ -78,7 +70,7 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, layer: str | N
     for f in df.schema.fields:
         meta = dict(f.metadata)
         meta.pop("comment", None)
-        text = comments.get(f.name) or (humanize(f.name) if describe_all else None)
+        text = comments.get(f.name)
         if text:
             meta["comment"] = text
         fields.append(T.StructField(f.name, f.dataType, f.nullable, meta))

@@ -35,6 +35,22 @@ def test_publish_replaces_whole_table_with_comments(spark, sf0001):
     assert [r.column_position for r in desc.values()] == list(range(1, len(df.columns) + 1))
 
 
+def test_every_published_column_has_a_written_description(spark, tiny):
+    catalog = jobs.publish_described_tables(spark, tiny).collect()
+    assert {r.table_name for r in catalog} == set(ALL_MODELS)
+    tables = {r.table_name: r.table_description for r in catalog}
+    assert len(set(tables.values())) == len(ALL_MODELS)
+
+    def letters(text):
+        return "".join(c for c in text.lower() if c.isalnum())
+
+    for r in catalog:
+        for name, text in ((r.table_name, r.table_description), (r.column_name, r.column_description)):
+            assert letters(text) and letters(text) != letters(name), r
+        assert r.column_name in spark.table(f"{r.schema_name}.{r.table_name}").columns
+    assert jobs.publish_described_tables(spark, tiny).collect() == catalog
+
+
 def test_publishing_again_clears_descriptions(spark):
     rows = spark.range(2)
     publish_table(spark, rows, "described", "staging", table_comment="first", column_comments={"id": "the id"})

@@ -16,6 +16,9 @@ buckets that still hold several components are joined on their rarer shingles. I
 order of all shingles, the first one that two sets have in common bounds how many
 they can share, so no pair that is alike enough is left out. With rare shingles first, texts
 that merely share a template do not meet.
+
+Stored tables are joined by sorting, never broadcast: their files are much smaller
+than their rows, which would all have to fit into the driver's memory.
 """
 
 from __future__ import annotations
@@ -92,7 +95,7 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 
 def _undecided(buckets: DataFrame, found: DataFrame) -> DataFrame:
     """``member`` and ``component`` of all in buckets with more than two members and several components."""
-    placed = buckets.where("n > 2").join(found, F.col("member") == F.col("node"), "left").select(
+    placed = buckets.where("n > 2").join(found.hint("merge"), F.col("member") == F.col("node"), "left").select(
         "bucket", "member", F.coalesce("component", "member").alias("component"))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return placed.join(several, "bucket", "left_semi").select("member", "component").distinct()
@@ -113,14 +116,14 @@ def _rarer_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
 
         return rows
 
-    read = members.join(texts, F.col("member") == F.col("doc_id")).select("member", "component", "text")
+    read = members.join(texts.hint("merge"), F.col("member") == F.col("doc_id")).select("member", "component", "text")
     sets = stored(map_rows(read, start, "member long, component long, size long, shingles array<long>"), "shingles")
     held = sets.select("member", "component", "size", F.explode("shingles").alias("shingle"))
     # Counted by component first, so that a shingle of very many components needs little memory.
     common = stored(held.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.sum("n").alias("holders"), F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("most"))
         .where("components > 1").drop("components"), "common-shingles")
-    ordered = held.join(common, "shingle").groupBy("member", "component", "size").agg(
+    ordered = held.join(common.hint("merge"), "shingle").groupBy("member", "component", "size").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle", "most"))).alias("shared"))
     placed = ordered.where(100 * F.size("shared") >= PERCENT * F.col("size")).select(
         "member", "component", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "at"))
@@ -157,14 +160,19 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return rows
 
-    return map_rows(pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b"), start, "a long, b long")
+    return map_rows(pairs.select("a", "b").join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "text_a", "text_b"), start, "a long, b long")
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    """Each node linked with its component: the same groups as all links found so far, in fewer steps."""
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
 def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs whose members lie in different components."""
     one = found.select(F.col("node").alias("a"), F.col("component").alias("component_a"))
     other = found.select(F.col("node").alias("b"), F.col("component").alias("component_b"))
-    return pairs.join(one, "a", "left").join(other, "b", "left").where(
+    return pairs.join(one.hint("merge"), "a", "left").join(other.hint("merge"), "b", "left").where(
         F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(pairs.columns)
 
 
@@ -185,12 +193,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", utf8()).join(involved, F.col("doc_id") == F.col("involved"), "left_semi"), "texts")
     best = pairs.groupBy("b").agg(F.max(F.struct("tables", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(_links(best, texts), "links")
-    links = links.unionAll(stored(_links(_across(pairs, components(links)), texts), "links"))
     found = components(links)
+    found = components(_edges(found).unionAll(stored(_links(_across(pairs, found), texts), "links")))
     rarer = stored(_rarer_shingles(_undecided(buckets, found), texts), "rarer-shingles")
-    found = components(links.unionAll(stored(_links(_pairs_by_shingles(rarer), texts), "links")))
+    found = components(_edges(found).unionAll(stored(_links(_pairs_by_shingles(rarer), texts), "links")))
 
-    members = sets.join(found, F.col("member") == F.col("node"), "left").select(
+    members = sets.join(found.hint("merge"), F.col("member") == F.col("node"), "left").select(
         F.col("digest").alias("set_digest"), F.coalesce("component", "member").alias("component"))
     placed = signed.join(members, (F.col("digest") == F.col("set_digest")) & F.col("doc_id").isNotNull(), "left")
     component = F.coalesce("component", "doc_id")

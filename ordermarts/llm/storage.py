@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermarts.session import shuffles_freed
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Without one, a local session gets a
@@ -28,5 +30,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back: its lineage ends here, and a lost
     executor costs a read instead of the work before it."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import tempfile
+import time
 import zlib
 from collections import defaultdict
 from hashlib import sha256
@@ -20,7 +22,8 @@ from tokenizers import Tokenizer
 
 from ordermarts.llm import (byte_bpe, decontaminate, host_rules, line_dedup, near_duplicates, repeated_passages, shards, token_counts,
                             token_files, toxicity)
-from ordermarts.llm.components import components
+from ordermarts.llm.components import _towards_least, components
+from ordermarts.llm.storage import stored
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -243,6 +246,26 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 102: 100}
 
 
+def test_stored_edges_are_not_broadcast(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "few-edges")
+    spark.range(1, 50).selectExpr("id as a", "id - 1 as b").write.parquet(path)
+    plan = _towards_least(spark.read.parquet(path), True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_storing_leaves_no_shuffle_files(spark, docs):
+    def kept():
+        return {f for folder, _, files in os.walk(tempfile.gettempdir()) if "blockmgr-" in folder for f in files if f.startswith("shuffle_")}
+
+    before = kept()
+    stored(docs.repartition(3, "doc_id"), "docs")
+    for _ in range(50):
+        if not kept() - before:
+            break
+        time.sleep(0.1)
+    assert not kept() - before
+
+
 def test_toxic_words(spark, none):
     """The insults and all sentences are made up for this test."""
     rng = random.Random(9)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermarts import jobs
 from ordermarts.operators import quality
-from ordermarts.operators.surrogate_key import spread_copies, with_surrogate_key
+from ordermarts.operators.surrogate_key import spread_copies, with_row_id, with_surrogate_key
 from ordermarts.plans.customer import ntile_from_rank
 
 
@@ -66,6 +67,21 @@ def test_hot_group_of_copies_is_spread_and_numbered(spark):
     assert sorted(r._key_copy for r in ranged.collect()) == list(range(4000))
 
 
+def test_rows_with_ids_are_numbered_after_one_shuffle(spark, scratch_dir):
+    # Made-up rows: 40% are one identical row, the rest are distinct.
+    rows = [(7, "same")] * 4000 + [(i, f"r{i}") for i in range(6000)]
+    path = os.path.join(scratch_dir, "copies")
+    spark.createDataFrame(rows, "a long, b string").write.parquet(path)
+    keyed = with_surrogate_key(with_row_id(spark.read.parquet(path)), ["a"], "k", num_ranges=8)
+    got = keyed.withColumn("task", F.spark_partition_id()).collect()
+    assert keyed.columns == ["k", "a", "b"]
+    assert [r.k for r in sorted(got, key=lambda r: (r.a, r.k))] == list(range(1, len(rows) + 1))
+    assert sorted((r.a, r.b) for r in got) == sorted(rows)
+    assert len({r.task for r in got if r.b == "same"}) > 2
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a" not in plan and "RoundRobinPartitioning" not in plan
+
+
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 12, 101])
 def test_ntile_from_rank_matches_sql_ntile(spark, n):
     df = spark.range(1, n + 1).withColumn("_n", F.lit(n))

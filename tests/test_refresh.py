@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermarts import jobs
 from ordermarts.plans.models import LAYERS
 from ordermarts.plans.publish import describe_published, publish_table
-from ordermarts.plans.refresh import refresh_marts, run_refresh, status_frame
+from ordermarts.plans.refresh import build_layer, refresh_marts, run_refresh, status_frame
 from ordermarts.plans.repair import repair_and_refresh, split_sources
 from ordermarts.sources.reader import load_sources
 
@@ -185,3 +188,16 @@ def test_marts_are_built_side_by_side(spark, tiny):
         "fact_supplier_performance": (2, "success"), "fact_supplier_summary": (2, "failed"),
         "fact_order_fulfillment": (2, "success"), "fact_order_summary": (2, "success")}
     assert rows["fact_supplier_summary"].row_count is None and rows["fact_order_lines"].status == "success"
+
+
+def test_building_tables_leaves_no_shuffle_files(spark, tiny):
+    def kept():
+        return {f for folder, _, files in os.walk(tempfile.gettempdir()) if "blockmgr-" in folder for f in files if f.startswith("shuffle_")}
+
+    before = kept()
+    assert build_layer(spark, tiny, ["fact_supplier_summary"]).first().status == "success"
+    for _ in range(50):
+        if not kept() - before:
+            break
+        time.sleep(0.1)
+    assert not kept() - before

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ordermarts.sources.reader import SOURCE_SCHEMAS
+from ordermarts.sources.reader import BOOKING_SCHEMAS, SOURCE_SCHEMAS
 
 D = Decimal
 day = dt.date
@@ -50,6 +50,7 @@ ROWS = {
         (9, 1, 1, 1, D("0.00"), D("0.00"), D("0.00"), D("0.00"), "N", "O", day(1995, 1, 8),
          day(1995, 1, 8), day(1995, 1, 8), "NONE", "MAIL", "line C", LOADED),
     ],
+    "acquisition_spend": [(1, "BUILDING", day(1995, 1, 1), "mail", D("100.00"))],
 }
 
 
@@ -63,7 +64,7 @@ def write_tiny_sources(scratch_dir: str) -> str:
     base = os.path.join(scratch_dir, "tiny-sources")
     os.makedirs(base, exist_ok=True)
     for name, rows in ROWS.items():
-        fields = SOURCE_SCHEMAS[name].fields
+        fields = (SOURCE_SCHEMAS | BOOKING_SCHEMAS)[name].fields
         schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in fields])
         cols = list(zip(*rows))
         table = pa.table({f.name: pa.array(list(c), type=schema.field(f.name).type)

@@ -120,7 +120,8 @@ class IncrementalLinePricing:
         history = self.committed()
         last = history[-1] if history else RunState(0, None, (), None)
         run_id = last.run + 1
-        lines = lines_with_load_time(order_lines)
+        wanted = [*revenue.PRICED_COLUMNS, "loaded_at"]
+        lines = lines_with_load_time(order_lines).select(wanted)
         loaded = F.unix_micros(F.col("loaded_at"))
         new = lines
         if last.high_water is not None:
@@ -129,24 +130,20 @@ class IncrementalLinePricing:
             new = new.filter(loaded <= F.lit(upto))
         candidates = new
         if last.pending is not None:
-            candidates = candidates.unionByName(self.spark.read.parquet(last.pending))
-        flagged = revenue.with_match_flags(stg, candidates).persist()
+            candidates = candidates.unionByName(self.spark.read.parquet(last.pending).select(wanted))
+        # Joined once for both outputs, so lines and orders are shuffled once in a run.
+        found = revenue.with_order_and_offer(stg, candidates).persist()
         try:
             newest = new.agg(F.max(F.unix_micros(F.col("loaded_at")))).first()[0]
             high_water = upto if upto is not None else (newest if newest is not None else last.high_water)
-            ready = F.col("_has_order") & F.col("_has_offer")
             token = f"run={run_id:08d}-{uuid.uuid4().hex[:12]}"
             data_dir = f"{self.path}/data/{token}"
             pending_dir = f"{self.path}/pending/{token}"
-            kept = flagged.filter(ready).drop("_has_order", "_has_offer", "loaded_at")
-            priced = Staging(customers=stg.customers, orders=stg.orders, lineitem=kept,
-                             part=stg.part, partsupp=stg.partsupp, supplier=stg.supplier,
-                             nation=stg.nation, region=stg.region)
-            revenue.fact_line_pricing_analysis(priced).write.mode("errorifexists").parquet(data_dir)
-            (flagged.filter(~ready).drop("_has_order", "_has_offer")
-             .write.mode("errorifexists").parquet(pending_dir))
+            priced = revenue.with_money(found.where("_ready"))
+            revenue.fact_line_pricing_analysis(stg, priced).write.mode("errorifexists").parquet(data_dir)
+            found.where("not _ready").select(wanted).write.mode("errorifexists").parquet(pending_dir)
         finally:
-            flagged.unpersist()
+            found.unpersist()
         if before_commit is not None:
             before_commit(run_id)
         state = RunState(run_id, high_water, (data_dir,), pending_dir)

@@ -147,6 +147,21 @@ def test_incremental_equals_full_rebuild(spark, scratch_dir, tiny):
     assert _rows(table.read()) == _rows(full.select(table.read().columns))
 
 
+def test_incremental_run_keeps_only_what_pricing_needs(spark, scratch_dir, tiny):
+    """Orders and offers that come twice price a line once for each; a line that waits does so once."""
+    from ordermarts.sources.reader import load_sources
+    sources = load_sources(spark, tiny)
+    twice = {**sources, **{name: sources[name].unionAll(sources[name]) for name in ("order_headers", "partsupp")}}
+    none = {**twice, "order_headers": twice["order_headers"].limit(0)}
+    table = IncrementalLinePricing(spark, os.path.join(scratch_dir, f"inc-{uuid.uuid4().hex[:8]}"))
+    waiting = spark.read.parquet(table.run(staging_from_sources(none), sources["order_lines"]).pending)
+    assert waiting.columns == [*revenue.PRICED_COLUMNS, "loaded_at"]
+    assert waiting.count() == sources["order_lines"].count()
+    table.run(staging_from_sources(twice), sources["order_lines"])
+    full = revenue.fact_line_pricing_analysis(staging_from_sources(twice))
+    assert _rows(table.read()) == _rows(full.select(table.read().columns))
+
+
 def test_compaction_between_batches(spark, folder):
     landing = os.path.join(folder, "landing")
     target, checkpoint = os.path.join(folder, "target"), os.path.join(folder, "checkpoint")

@@ -80,15 +80,15 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     members = first.select("member", "i", "u", F.posexplode("others").alias("j", "v")).select(
         F.xxhash64("i", "j", "u", "v").alias("bucket"), "member")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(sizes, "bucket")
+    return members.join(sizes.hint("merge"), "bucket")
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
     """Each member with the hub and the first member of each of its buckets."""
     fame = buckets.groupBy("member").agg(F.sum(F.log2("n")).alias("fame"))
-    chosen = buckets.join(fame, "member").groupBy("bucket").agg(
+    chosen = buckets.join(fame.hint("merge"), "member").groupBy("bucket").agg(
         F.max(F.struct("fame", F.negative("member").alias("least")))["least"].alias("hub"), F.min("member").alias("first"))
-    pairs = buckets.join(chosen, "bucket").select("member", F.explode(F.array(F.negative("hub"), "first")).alias("other"))
+    pairs = buckets.join(chosen.hint("merge"), "bucket").select("member", F.explode(F.array(F.negative("hub"), "first")).alias("other"))
     return (pairs.where("member != other").select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
             .groupBy("a", "b").agg(F.count("*").alias("tables")))
 
@@ -98,7 +98,7 @@ def _undecided(buckets: DataFrame, found: DataFrame) -> DataFrame:
     placed = buckets.where("n > 2").join(found.hint("merge"), F.col("member") == F.col("node"), "left").select(
         "bucket", "member", F.coalesce("component", "member").alias("component"))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return placed.join(several, "bucket", "left_semi").select("member", "component").distinct()
+    return placed.join(several.hint("merge"), "bucket", "left_semi").select("member", "component").distinct()
 
 
 def _rarer_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _pairs_by_shingles(rarer: DataFrame) -> DataFrame:
     smaller = rarer.where((100 + PERCENT) * F.col("rest") >= 2 * PERCENT * F.col("size")).select(
         "shingle", F.explode(F.when(F.col("usual"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("usual"),
         F.sequence(F.lit(0), parts).alias("parts"), "member", "component", "size", "rest")
-    met = smaller.withColumn("part", F.explode("parts")).drop("parts").join(larger, ["shingle", "usual", "part"]).where(
+    met = smaller.withColumn("part", F.explode("parts")).drop("parts").join(larger.hint("merge"), ["shingle", "usual", "part"]).where(
         (F.col("component") != F.col("component_b")) & (F.struct("size", "member") < F.struct("size_b", "member_b"))
         & ((100 + PERCENT) * F.least("rest", "rest_b") >= PERCENT * (F.col("size") + F.col("size_b"))))
     return met.select(F.least("member", "member_b").alias("a"), F.greatest("member", "member_b").alias("b")).distinct()
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = stored(_shared_buckets(sets), "buckets")
     pairs = stored(_candidates(buckets), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("involved")).distinct()
-    texts = stored(docs.select("doc_id", utf8()).join(involved, F.col("doc_id") == F.col("involved"), "left_semi"), "texts")
+    texts = stored(docs.select("doc_id", utf8()).join(involved.hint("merge"), F.col("doc_id") == F.col("involved"), "left_semi"), "texts")
     best = pairs.groupBy("b").agg(F.max(F.struct("tables", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(_links(best, texts), "links")
     found = components(links)
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = sets.join(found.hint("merge"), F.col("member") == F.col("node"), "left").select(
         F.col("digest").alias("set_digest"), F.coalesce("component", "member").alias("component"))
-    placed = signed.join(members, (F.col("digest") == F.col("set_digest")) & F.col("doc_id").isNotNull(), "left")
+    placed = signed.join(members.hint("merge"), (F.col("digest") == F.col("set_digest")) & F.col("doc_id").isNotNull(), "left")
     component = F.coalesce("component", "doc_id")
     return placed.select("doc_id", "n_shingles", component.alias("component_id"),
                          component.eqNullSafe(F.col("doc_id")).alias("kept"))
@@ -209,4 +209,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
     dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, docs.doc_id == dropped.dropped, "left_anti")
+    return docs.join(dropped.hint("merge"), docs.doc_id == dropped.dropped, "left_anti")

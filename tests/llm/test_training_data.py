@@ -253,6 +253,14 @@ def test_stored_edges_are_not_broadcast(spark, scratch_dir):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_stored_buckets_are_not_broadcast(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "few-sets")
+    spark.range(40).selectExpr("id as member", "transform(sequence(1, 20), k -> id % 7 + k) as keys").write.parquet(path)
+    buckets = near_duplicates._shared_buckets(spark.read.parquet(path))
+    plan = near_duplicates._candidates(buckets)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_storing_leaves_no_shuffle_files(spark, docs):
     def kept():
         return {f for folder, _, files in os.walk(tempfile.gettempdir()) if "blockmgr-" in folder for f in files if f.startswith("shuffle_")}

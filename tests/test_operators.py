@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermarts import jobs
 from ordermarts.operators import quality
+from ordermarts.operators.lookups import with_lookups
 from ordermarts.operators.surrogate_key import spread_copies, with_row_id, with_surrogate_key
 from ordermarts.plans.customer import ntile_from_rank
 
@@ -153,3 +156,38 @@ def test_keys_with_binary_and_map_columns(spark):
     keys = with_surrogate_key(rows.repartition(5), ["k"], "key").select("key", "k").orderBy("key").collect()
     assert [row.key for row in keys] == list(range(1, 20_001))
     assert [row.k for row in keys] == sorted(row.k for row in keys)
+
+
+# --- lookups ------------------------------------------------------------------------------
+
+def shuffled_for_joins(df, column: str) -> int:
+    """How many shuffles by a key carry ``column`` in the physical plan."""
+    formatted = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(formatted)
+    moved = re.findall(r"^\(\d+\) Exchange *\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan, re.M)
+    return sum(column in columns for columns in moved)
+
+
+def test_lookups_equal_left_joins(spark):
+    rows = spark.createDataFrame([(1, 7, 3), (2, 7, 3), (3, None, 3), (4, 8, None), (5, 9, 4), (5, 9, 4), (6, None, None)],
+                                 "id int, a long, b long")
+    # 7 has two entries, and 9 has none.
+    a = spark.createDataFrame([(7, "x"), (7, "y"), (8, "z"), (None, "null")], "a long, a_name string")
+    b = spark.createDataFrame([(3, "p"), (5, "q"), (None, "null")], "b long, b_name string")
+    expected = rows.join(a, "a", "left").join(b, "b", "left").select("id", "a", "b", "a_name", "b_name")
+    for by in ("a", "id"):
+        found = with_lookups(rows, by, {"b": b, "a": a}, rows).select(expected.columns)
+        assert Counter(found.collect()) == Counter(expected.collect())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_fulfillment_lines_are_not_shuffled_to_each_lookup(spark, tiny, no_broadcasts):
+    assert shuffled_for_joins(jobs.fact_order_fulfillment(spark, tiny), "extended_price") == 0

@@ -191,3 +191,10 @@ def no_broadcasts(spark):
 
 def test_fulfillment_lines_are_not_shuffled_to_each_lookup(spark, tiny, no_broadcasts):
     assert shuffled_for_joins(jobs.fact_order_fulfillment(spark, tiny), "extended_price") == 0
+
+
+def test_supplier_lines_are_not_shuffled_with_their_order_to_each_lookup(spark, tiny, no_broadcasts):
+    fact = jobs.fact_supplier_performance(spark, tiny)
+    # Once each to their orders and offers, before they are numbered.
+    assert shuffled_for_joins(fact, "extended_price") == 4
+    assert shuffled_for_joins(fact, "_net") == 0

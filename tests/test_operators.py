@@ -16,6 +16,8 @@ from ordermarts.operators import quality
 from ordermarts.operators.lookups import with_lookups
 from ordermarts.operators.surrogate_key import spread_copies, with_row_id, with_surrogate_key
 from ordermarts.plans.customer import ntile_from_rank
+from ordermarts.plans.revenue import fact_pricing_analysis, numbered_lines, priced_lines, with_money
+from ordermarts.sources.staging import load_staging
 
 
 # --- surrogate keys -------------------------------------------------------------
@@ -198,3 +200,11 @@ def test_supplier_lines_are_not_shuffled_with_their_order_to_each_lookup(spark,
     # Once each to their orders and offers, before they are numbered.
     assert shuffled_for_joins(fact, "extended_price") == 4
     assert shuffled_for_joins(fact, "_net") == 0
+
+
+def test_revenue_facts_share_stored_line_numbers(spark, tiny, tmp_path):
+    stg, stored = load_staging(spark, tiny), str(tmp_path / "lines")
+    numbered_lines(priced_lines(stg)).write.parquet(stored)
+    fact = fact_pricing_analysis(stg, with_money(spark.read.parquet(stored)))
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert Counter(fact.collect()) == Counter(jobs.fact_pricing_analysis(spark, tiny).collect())

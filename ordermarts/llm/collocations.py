@@ -12,6 +12,11 @@ three passes list words, then pairs and triples of frequent words, then phrases
 frequent pairs and triples. What is frequent is passed on as a bit map of fixed size:
 where two entries share a bit, a rare phrase is listed too and dropped with the exact
 counts.
+
+A phrase with a common word at one end scores low: at most 1000 n / f, where f is the
+count of that word. In languages with many frequent words, the last pass therefore lists
+only phrases with a rarer word at an end. If the last wanted phrase then scores less than
+others might, its score tells which words to add, and the pass is repeated for that language.
 """
 
 from __future__ import annotations
@@ -28,15 +33,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermarts.llm.storage import stored
-from ordermarts.llm.texts import utf8
+from ordermarts.llm.texts import release_memory, utf8
 
 SHARD_WORDS = 2_000_000
 #: Bits in a map of frequent words or short phrases: a prime near 2^26, 8 MB.
 MAP_BITS = 67_108_859
+#: Phrases may first end in this many of a language's rarest frequent words, for each
+#: wanted phrase, and in words that occur up to this many times as often as a phrase must.
+RARE_WORDS, RARE_TIMES = 12, 8
 _BATCH = 200_000
+#: Phrases that a task gathers from its shards before it passes them on.
+_GATHERED = 1_000_000
 _END = b"\xff"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + 10 * _END)
-_PHRASES = "lang string, phrase string, size int, n long, before string, after string"
+_PHRASES = "lang string, phrase string, size int, whole boolean, before string, after string, n long"
 
 
 class WordIndex:
@@ -53,12 +63,14 @@ class WordIndex:
             new = np.diff(rank[self.order], prepend=-1) != 0
             rank[self.order] = np.cumsum(new) - 1
             known += step
+        del rank
+        self.order = self.order.astype(np.int32)
         self.first = words[self.order]
         self.before = words[self.order - 1]
         #: Where the entry of the word before each entry stands.
-        self.back = np.empty(len(words), np.int64)
+        self.back = np.empty(len(words), np.int32)
         self.back[np.argsort(self.before, kind="stable")] = np.arange(len(words))
-        self._changes = np.cumsum(np.diff(self.before, prepend=self.before[:1]) != 0)
+        self._changes = np.cumsum(np.diff(self.before, prepend=self.before[:1]) != 0, dtype=np.int32)
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """The intervals of all single words."""
@@ -70,7 +82,7 @@ class WordIndex:
         which phrase each comes from."""
         sizes = high - low
         inside = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        owner = np.full(len(self.first) + 1, -1)
+        owner = np.full(len(self.first) + 1, -1, np.int32)
         owner[self.back[inside]] = np.repeat(np.arange(len(low)), sizes)
         owner[:np.searchsorted(self.first, 1)] = -1
         edge = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(self.first, prepend=0, append=0) != 0))
@@ -210,59 +222,88 @@ def _short_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
             low, high = index.words()
             for size in (2, 3):
                 low, high, _ = index.extended(low, high)
-                ids = text[index.order[low][:, None] + np.arange(size)]
-                yield from _sliced([pa.array(_keys(shard.hashes[ids])), pa.array(high - low)], ["key", "n"])
+                for at in range(0, len(low), _BATCH):
+                    part = slice(at, at + _BATCH)
+                    ids = text[index.order[low[part]][:, None] + np.arange(size)]
+                    yield pa.RecordBatch.from_arrays([pa.array(_keys(shard.hashes[ids])), pa.array((high - low)[part])], ["key", "n"])
+            # The next shard is read before these names get new values.
+            del shard, good, text, index, low, high
+            release_memory()
 
     return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _phrase_counts(docs: DataFrame, short: np.ndarray, depth: int) -> DataFrame:
-    """Counts of phrases made of frequent pairs and triples, and whether one word always stands beside them."""
-    names = ["lang", "phrase", "size", "n", "before", "after"]
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """The rows of several shards, with one row for those that only differ in ``n``."""
+    rows = pa.concat_tables(parts)
+    names = [name for name in rows.column_names if name != "n"]
+    return rows.group_by(names).aggregate([("n", "sum")]).select([*names, "n_sum"]).rename_columns([*names, "n"])
+
+
+def _listed(docs: DataFrame, short: np.ndarray, ends: np.ndarray, depth: int) -> DataFrame:
+    """Phrases made of frequent pairs and triples that start or end with a word of ``ends``, as each task
+    counts them. ``whole`` ones do both, so that all their first and last parts are listed too."""
+    names = ["lang", "phrase", "size", "whole", "before", "after", "n"]
 
     def run(batches):
+        parts = []
         for shard in _shards(batches):
-            text = shard.words
+            text, end = shard.words, _has(ends, shard.hashes)
             both = (text[:-1] > 0) & (text[1:] > 0)
             link = np.append(both & _has(short, _keys(shard.hashes[np.stack([text[:-1], text[1:]], axis=1)])), False)
             # The rest of a longer phrase has passed already.
             frequent = lambda ids: _has(short, _keys(shard.hashes[ids[:, :3]]))
-            for ids, counts, before, after in phrases(linked(text, link), depth, frequent):
+            for found in phrases(linked(text, link), depth, frequent):
+                wanted = end[found[0][:, 0]] | end[found[0][:, -1]]
+                ids, counts, before, after = (column[wanted] for column in found)
                 spelled = pc.binary_join_element_wise(*(shard.spelling.take(pa.array(column)) for column in ids.T), " ")
-                yield from _sliced([shard.langs.take(pa.array(ids[:, 0])), spelled, pa.array(np.full(len(ids), ids.shape[1], np.int32)),
-                                    pa.array(counts), shard.spelling.take(pa.array(before)), shard.spelling.take(pa.array(after))], names)
-
+                parts.append(pa.table([
+                    shard.langs.take(pa.array(ids[:, 0])), spelled, pa.array(np.full(len(ids), ids.shape[1], np.int32)),
+                    pa.array(end[ids[:, 0]] & end[ids[:, -1]]), shard.spelling.take(pa.array(before)),
+                    shard.spelling.take(pa.array(after)), pa.array(counts)], names))
+            del shard, text, both, link
+            if parts:
+                parts = [_summed(parts)]
+                if len(parts[0]) > _GATHERED:
+                    yield from parts.pop().to_batches(_BATCH)
+        for rows in parts:
+            yield from rows.to_batches(_BATCH)
+
+    return docs.mapInArrow(run, _PHRASES)
+
+
+def _phrase_counts(docs: DataFrame, short: np.ndarray, ends: np.ndarray, depth: int) -> DataFrame:
+    """Counts of the listed phrases, and whether one word always stands beside them."""
     def always(side: str):
         return (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))
 
-    return docs.mapInArrow(run, _PHRASES).groupBy("lang", "phrase").agg(
-        F.first("size").alias("size"), F.sum("n").alias("n"), F.coalesce(always("before") | always("after"), F.lit(False)).alias("inside"))
+    return _listed(docs, short, ends, depth).groupBy("lang", "phrase").agg(
+        F.first("size").alias("size"), F.first("whole").alias("whole"), F.sum("n").alias("n"),
+        F.coalesce(always("before") | always("after"), F.lit(False)).alias("inside"))
 
 
-def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000) -> DataFrame:
-    """The ``top`` phrases of 2 to ``max_words`` words of each ``lang``.
+def _word_map(words: DataFrame) -> np.ndarray:
+    return _bit_map(words.select(F.shiftright(F.crc32(F.concat_ws(" ", "lang", "phrase")), 1).alias("key")))
 
-    Words are in lower case (A-Z) and lie between blanks; a phrase doesn't reach over
-    ``.,;:!?`` or a line end. A phrase with count ``a`` is cut in two parts, which occur
-    ``l`` and ``r`` times, so that its score 1000 a n / (l r), rounded down, is least; n
-    counts all words of the language. Phrases with ``a`` under ``min_count`` and those
-    that only occur within a longer phrase of at most ``max_words`` are left out.
 
-    A null ``lang`` counts as ``und`` and a null text as empty. Equal scores go by ``a``,
-    then by phrase; repeated rows count as often as they occur. Without frequent
-    phrases, as in an empty table, there are no rows.
-    """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8())
-    words = stored(_word_counts(texts).where(F.col("phrase").isNull() | (F.col("n") >= min_count)), "words")
+def _end_limits(known: DataFrame, min_count: int, top: int) -> DataFrame:
+    """The count ``most`` up to which words may first stand at an end, for languages with words above it."""
+    so_far = F.sum("words").over(Window.partitionBy("lang").orderBy("n"))
+    return (known.groupBy("lang", "n").agg(F.count("*").alias("words")).withColumn("so_far", so_far).groupBy("lang")
+            .agg(F.greatest(F.min(F.when(F.col("so_far") >= RARE_WORDS * top, F.col("n"))), F.lit(RARE_TIMES * min_count)).alias("most"),
+                 F.max("so_far").alias("words"), F.max("n").alias("n"))
+            .where((F.col("words") > RARE_WORDS * top) & (F.col("n") > F.col("most"))).select("lang", "most"))
+
+
+def _best(texts: DataFrame, words: DataFrame, limits: DataFrame, short: np.ndarray, min_count: int, max_words: int, top: int) -> DataFrame:
+    """The best phrases among those whose first and last words occur at most as often as ``limits`` says."""
     known = words.where(F.col("phrase").isNotNull())
-    spelled = F.concat_ws(" ", "lang", "phrase")
-    frequent = _bit_map(known.select(F.shiftright(F.crc32(spelled), 1).alias("key")))
-    short = _bit_map(_short_counts(texts, frequent).where(F.col("n") >= min_count))
-    found = stored(_phrase_counts(texts, short, max_words).where(F.col("n") >= min_count), "phrases")
+    ends = _word_map(known.join(F.broadcast(limits), "lang", "left").where(F.col("most").isNull() | (F.col("n") <= F.col("most"))))
+    found = stored(_phrase_counts(texts, short, ends, max_words).where(F.col("n") >= min_count), "phrases")
 
     counts = known.select("lang", "phrase", "n").unionAll(found.select("lang", "phrase", "n"))
     totals = words.where(F.col("phrase").isNull()).select("lang", F.col("n").alias("total"))
-    cuts = (found.where(~F.col("inside") | (F.col("size") == max_words)).join(totals, "lang")
+    cuts = (found.where(F.col("whole") & (~F.col("inside") | (F.col("size") == max_words))).join(totals, "lang")
             .withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
             .withColumn("left_part", F.expr("substring_index(phrase, ' ', k)"))
             .withColumn("right_part", F.expr("substring_index(phrase, ' ', k - size)")))
@@ -274,3 +315,33 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     place = Window.partitionBy("lang").orderBy(F.desc("least.score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "least.l", "least.r", "n", "least.score")
+
+
+def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000) -> DataFrame:
+    """The ``top`` phrases of 2 to ``max_words`` words of each ``lang``.
+
+    Words are in lower case (A-Z) and lie between blanks; a phrase doesn't reach over
+    ``.,;:!?`` or a line end. A phrase with count ``a`` is cut in two parts, which occur
+    ``l`` and ``r`` times, so that its score 1000 a n / (l r), rounded down, is least; n
+    counts all words of the language. Phrases with ``a`` under ``min_count`` and those
+    that only occur within a longer phrase of at most ``max_words`` are left out.
+
+    A null ``lang`` counts as ``und`` and a null text as empty. Equal scores go by ``a``,
+    then by phrase; repeated rows count as often as they occur. Without frequent
+    phrases, as in an empty table, there are no rows.
+    """
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8())
+    words = stored(_word_counts(texts).where(F.col("phrase").isNull() | (F.col("n") >= min_count)), "words")
+    known = words.where(F.col("phrase").isNotNull())
+    short = _bit_map(_short_counts(texts, _word_map(known)).where(F.col("n") >= min_count))
+    limits = stored(_end_limits(known, min_count, top), "limits")
+    best = stored(_best(texts, words, limits, short, min_count, max_words, top), "best")
+
+    # Phrases that were not listed score less than 1000 n / most.
+    last = best.where(F.col("rank") == top).select("lang", F.expr("cast(try_divide(1000BD * n, score) as long)").alias("enough"))
+    more = stored(limits.join(last, "lang", "left").where(F.col("enough").isNull() | (F.col("enough") > F.col("most")))
+                  .select("lang", F.col("enough").alias("most")), "more")
+    if more.isEmpty():
+        return best
+    again = _best(texts.join(F.broadcast(more), "lang", "left_semi"), words, more, short, min_count, max_words, top)
+    return best.join(F.broadcast(more), "lang", "left_anti").unionAll(again)

@@ -55,6 +55,34 @@ def test_collocations(spark, monkeypatch):
     assert collocations.collocations(docs.where("false")).count() == 0
 
 
+def test_collocations_of_rare_words_come_first(spark, monkeypatch):
+    """Phrases that can't be among the best are not listed, and shards of a task share a row."""
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 500)
+    monkeypatch.setattr(collocations, "RARE_WORDS", 1)
+    monkeypatch.setattr(collocations, "RARE_TIMES", 2)
+    listed, best = [], collocations._best
+    monkeypatch.setattr(collocations, "_best", lambda *args: listed.append(args) or best(*args))
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        common = " ".join(rng.choice(["the", "of", "and", "to"]) for _ in range(30))
+        rows.append(("en", f"{common} rare{i % 12} pair{i % 12} {common}. red{i % 8} the fox{i % 8}"))
+        rows.append(("de", f"{common} {common}. {common} selten{i % 12}"))
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    for top, passes in ((6, 2), (40, 2)):
+        listed.clear()
+        found = sorted(map(tuple, collocations.collocations(docs, 20, 5, top).collect()))
+        assert found == expected_collocations(rows, 20, top) and len(listed) == passes
+
+    every = np.full(collocations.MAP_BITS // 64 + 1, 2 ** 64 - 1, np.uint64)
+    ends = collocations._word_map(spark.createDataFrame([("en", "rare1"), ("en", "pair1")], "lang string, phrase string"))
+    texts = docs.where("lang = 'en'").selectExpr("lang", "cast(text as binary) as text")
+    rows = collocations._listed(texts, every, ends, 2).collect()
+    assert {row.phrase for row in rows if row.whole} == {"rare1 pair1"}
+    assert all({"rare1", "pair1"} & set(row.phrase.split()) for row in rows)
+    assert sum(row.phrase == "rare1 pair1" for row in rows) <= 16 and len(rows) < 200
+
+
 def test_hard_negatives(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "RANGES", 3000)
     rng = np.random.default_rng(2)
